@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DEFAULT_STORE_URL = "https://store.steampowered.com/app/"
+DEFAULT_STORE_URL = "https://store.example.com/app/"
 
 # Day, English three-letter month, comma, four-digit year, e.g. "3 Nov, 2016".
 RELEASE_DATE_PATTERN = r"^[0-9]{1,2} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec), [0-9]{4}$"
@@ -20,4 +20,4 @@ def join_publishers(publishers: Column) -> Column:
 
 
 def release_date(text: Column) -> Column:
-    return F.when(text.rlike(RELEASE_DATE_PATTERN), F.try_to_date(text, F.lit("d MMM, yyyy")))
+    return F.when(text.rlike(RELEASE_DATE_PATTERN), F.try_to_date(text, "d MMM, yyyy"))

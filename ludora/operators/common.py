@@ -25,6 +25,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest])
 
 
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """One row per key: the row with the smallest ``order`` tuple (``min_by``, pre-aggregated)."""
+    rest = [c for c in df.columns if c not in keys]
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    key_struct = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
+    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), key_struct).alias("_row"))
+    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest])
+
+
 def top_k_per_group(
     df: DataFrame,
     group: Sequence[str],
@@ -43,12 +52,22 @@ def top_k_per_group(
     return ranked if k is None else ranked.where(F.col(rank_col) <= F.lit(k))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage by writing ``df`` to the session's shared checkpoint folder."""
+    from ludora.sources.workspace import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when it is proven to hold at most ``max_rows`` rows.
 
-    The count is one cheap job over an already small (aggregated or stored)
-    table; beyond the bound the join is left to a shuffle, where adaptive
-    execution handles skewed keys.
+    ``df`` is first materialized in the checkpoint folder, so the count and the
+    join read the same stored rows and nothing upstream runs twice. Beyond the
+    bound the join is left to a shuffle, where adaptive execution splits
+    skewed keys.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    stored = materialize(df)
+    n = stored.limit(max_rows + 1).count()
+    return F.broadcast(stored) if n <= max_rows else stored

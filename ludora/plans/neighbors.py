@@ -24,11 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludora.functions import similarity as sim
-from ludora.operators.common import bounded_broadcast, top_k_per_group
+from ludora.operators.common import bounded_broadcast, materialize, top_k_per_group
 from ludora.plans import catalog as cat
 from ludora.plans import features as feat
 from ludora.sources import files
-from ludora.sources.workspace import checkpoint_root
 
 TEXT_CHANNELS = ["description", "about", "device"]
 DEVICE_PENALTY = 0.1
@@ -50,12 +49,6 @@ def item_sets(items: DataFrame, features: DataFrame, channels=TEXT_CHANNELS) ->
     return items.join(sets, "app_id")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the session's (shared) checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def build_item_sets(spark: SparkSession, source_dir: str, channels=feat.REFERENCE_CHANNELS) -> DataFrame:
     complete = cat.complete_games(spark, source_dir)
     features, _ = feat.build_features(complete, channels)
