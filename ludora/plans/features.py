@@ -140,17 +140,17 @@ def run_feature_job(spark: SparkSession, source_dir: str, out_dir: str, channels
 # ---------------------------------------------------------------- vectors and eligibility
 
 
-def _sparse_vector(size, indices, values):
-    from pyspark.ml.linalg import SparseVector
-
-    return SparseVector(size, indices or [], values or [])
-
-
 def feature_vectors(complete: DataFrame, features: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One row per complete game with one sparse vector per channel (size = vocabulary size)."""
     from pyspark.ml.linalg import VectorUDT
 
-    to_vector = F.udf(_sparse_vector, VectorUDT())
+    def sparse_vector(size, indices, values):
+        from pyspark.ml.linalg import SparseVector
+
+        return SparseVector(size, indices or [], values or [])
+
+    # A small per-row helper: Spark SQL has no constructor for ML vectors.
+    to_vector = F.udf(sparse_vector, VectorUDT())
     per_app = features.groupBy("app_id").pivot("channel", CHANNEL_NAMES).agg(
         F.sort_array(F.collect_list(F.struct("term_index", F.col("count").cast("double").alias("value"))))
     )

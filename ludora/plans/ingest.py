@@ -48,12 +48,18 @@ def crawl_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- details and reviews
 
 
-def detail_records(valid: DataFrame) -> DataFrame:
-    """(app_id, request_id, attempt, record, fetched_at): one record per app, lowest request id first."""
+def detail_records(valid: DataFrame, keep_body: bool = False) -> DataFrame:
+    """(app_id, request_id, attempt, record, fetched_at): one record per app, lowest request id first.
+    ``keep_body`` also keeps the reply body and the path of the record inside it."""
     details = valid.where(F.col("endpoint") == "details").withColumn("app_id", js.integer_text(F.col("target")))
     entry = F.try_element_at(js.as_object(js.parse(F.col("body"))), F.col("target"))
     records = details.where(F.col("app_id").isNotNull()).select(
-        "app_id", "request_id", "attempt", F.to_json(js.at(entry, "$.data")).alias("record"), "fetched_at"
+        "app_id",
+        "request_id",
+        "attempt",
+        F.to_json(js.at(entry, "$.data")).alias("record"),
+        "fetched_at",
+        *([F.col("body"), F.array(F.col("target"), F.lit("data")).alias("data_path")] if keep_body else []),
     )
     return first_per_key(records, ["app_id"], ["request_id", "attempt"])
 

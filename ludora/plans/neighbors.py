@@ -49,12 +49,17 @@ def item_sets(items: DataFrame, features: DataFrame, channels=TEXT_CHANNELS) ->
     return items.join(sets, "app_id")
 
 
-def build_item_sets(spark: SparkSession, source_dir: str, channels=feat.REFERENCE_CHANNELS) -> DataFrame:
-    complete = cat.complete_games(spark, source_dir)
+def item_sets_of(latest: DataFrame, channels=feat.REFERENCE_CHANNELS) -> DataFrame:
+    """Materialized item sets of a latest-record catalog (vocabularies fitted on it)."""
+    complete = cat.complete_records(latest)
     features, _ = feat.build_features(complete, channels)
     return materialize(item_sets(feat.eligible(complete, features), features))
 
 
+def build_item_sets(spark: SparkSession, source_dir: str, channels=feat.REFERENCE_CHANNELS) -> DataFrame:
+    return item_sets_of(cat.catalog_latest(spark, source_dir), channels)
+
+
 # ---------------------------------------------------------------- candidates
 
 
