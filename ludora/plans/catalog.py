@@ -115,13 +115,20 @@ def complete_games(spark: SparkSession, source_dir: str) -> DataFrame:
     return complete_records(catalog_latest(spark, source_dir))
 
 
-def with_channel_tokens(complete: DataFrame) -> DataFrame:
-    """Adds the token arrays of the three free-text channels."""
+def with_channel_tokens(complete: DataFrame, remove_stop_words: bool = True) -> DataFrame:
+    """Adds the token arrays of the three free-text channels (optionally still with stop words,
+    for callers that explode the tokens and filter them afterwards)."""
+
+    def prepare(col: str, keep_digits: bool = False):
+        cleaned = (text.keep_alnum if keep_digits else text.keep_letters)(text.strip_tags(F.col(col)))
+        tokens = text.tokenize(cleaned)
+        return text.remove_stop_words(tokens) if remove_stop_words else tokens
+
     return complete.select(
         "*",
-        text.text_channel_tokens(F.col("description")).alias("description_tokens"),
-        text.text_channel_tokens(F.col("about")).alias("about_tokens"),
-        text.text_channel_tokens(F.col("device"), keep_digits=True).alias("device_tokens"),
+        prepare("description").alias("description_tokens"),
+        prepare("about").alias("about_tokens"),
+        prepare("device", keep_digits=True).alias("device_tokens"),
     )
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ludora.functions import text
 from ludora.plans import catalog as cat
 from ludora.sources import files
 
@@ -60,12 +61,15 @@ def channel_terms(complete: DataFrame, channels=REFERENCE_CHANNELS) -> DataFrame
     One explode over all channels keeps the app_id clustering of the input, so
     the per-app count needs no extra shuffle.
     """
-    tokens = cat.with_channel_tokens(complete)
+    tokens = cat.with_channel_tokens(complete, remove_stop_words=False)
     parts = [
         F.transform(F.filter(F.col(c.source), lambda t: t.isNotNull()), _tag_with(c.name)) for c in channels
     ]
     exploded = tokens.select("app_id", F.inline(F.concat(*parts)))
-    return exploded.groupBy("app_id", "channel", "term").agg(F.count(F.lit(1)).cast("int").alias("count"))
+    # Stop words leave the free-text channels after the explode, as a code-generated set lookup.
+    stop = F.col("channel").isin(cat.TEXT_CHANNELS) & F.col("term").isin(text.STOP_WORDS)
+    kept = exploded.where(~stop)
+    return kept.groupBy("app_id", "channel", "term").agg(F.count(F.lit(1)).cast("int").alias("count"))
 
 
 def fit_vocabulary(terms: DataFrame, channels=REFERENCE_CHANNELS) -> DataFrame:

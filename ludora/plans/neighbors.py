@@ -50,10 +50,23 @@ def item_sets(items: DataFrame, features: DataFrame, channels=TEXT_CHANNELS) ->
 
 
 def item_sets_of(latest: DataFrame, channels=feat.REFERENCE_CHANNELS) -> DataFrame:
-    """Materialized item sets of a latest-record catalog (vocabularies fitted on it)."""
+    """Materialized item sets of a latest-record catalog (vocabularies fitted on it).
+
+    Eligibility, genre set and the three term sets come from one aggregation of
+    the feature rows per app, which keeps the app_id clustering of the features.
+    """
     complete = cat.complete_records(latest)
     features, _ = feat.build_features(complete, channels)
-    return materialize(item_sets(feat.eligible(complete, features), features))
+    per_app = features.groupBy("app_id").agg(
+        F.countDistinct("channel").alias("channels"),
+        F.array_sort(F.collect_set(F.when(F.col("channel") == "genres", F.col("term")))).alias("genre_set"),
+        *[
+            F.array_sort(F.collect_list(F.when(F.col("channel") == c, F.col("term_index")))).alias(c)
+            for c in TEXT_CHANNELS
+        ],
+    )
+    kept = per_app.where(F.col("channels") == len(channels)).drop("channels")
+    return materialize(complete.select("app_id", "name", "header_image").join(kept, "app_id"))
 
 
 def build_item_sets(spark: SparkSession, source_dir: str, channels=feat.REFERENCE_CHANNELS) -> DataFrame:

@@ -33,3 +33,22 @@ def test_self_links_and_repeats_are_dropped(spark):
     links = spark.createDataFrame([(1, 1), (1, 2), (1, 2), (3, 1)], "user_id bigint, friend_id bigint")
     got = sorted(tuple(r) for r in fr.undirected_edges(links).collect())
     assert got == [(1, 2), (1, 3), (2, 1), (3, 1)]
+
+
+def test_network_counts_equal_walk_sums(spark):
+    links = spark.createDataFrame([(1, 2), (1, 3), (2, 4), (3, 4), (4, 5)], "user_id bigint, friend_id bigint")
+    edges = fr.undirected_edges(links)
+    seeds = spark.createDataFrame([(1,), (4,), (9,)], "seed_id bigint")
+    library = spark.createDataFrame([(2, 100), (2, 101), (5, 100), (3, 102)], "user_id bigint, app_id bigint")
+    recent = spark.createDataFrame([(5, 100), (2, 100)], "user_id bigint, app_id bigint")
+    got = {r.seed_id: tuple(r)[1:] for r in fr.network_counts(seeds, edges, library, recent).collect()}
+    walk_rows = fr.walks(edges, seeds, 3).collect()
+    owned = {2: 2, 5: 1, 3: 1}
+    rec = {5: 1, 2: 1}
+    for s in (1, 4, 9):
+        mine = [r for r in walk_rows if r.seed_id == s]
+        hop = [sum(r.walks for r in mine if r.hop == h) for h in (1, 2, 3)]
+        r3 = sum(r.walks * rec.get(r.user_id, 0) for r in mine if r.hop == 3)
+        o3 = sum(r.walks * owned.get(r.user_id, 0) for r in mine if r.hop == 3)
+        assert got[s] == (*hop, r3, o3)
+    assert got[1][:3] == (2, 4, 10)
