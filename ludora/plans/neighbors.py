@@ -111,11 +111,16 @@ def scored_pairs(
     With ``lsh`` (channel -> MinHash coefficients) a channel distance is kept only
     when the two items' signatures collide in that channel; otherwise it is null.
     """
-    cand_cols = [F.col(c).alias(f"c_{c}") for c in TEXT_CHANNELS]
+    carried = list(TEXT_CHANNELS)
+    if lsh is not None:
+        # Signatures are computed once per item, before the pair join.
+        sets = sets.select("*", *[sim.minhash_signature(F.col(c), lsh[c]).alias(f"sig_{c}") for c in TEXT_CHANNELS])
+        carried += [f"sig_{c}" for c in TEXT_CHANNELS]
+    cand_cols = [F.col(c).alias(f"c_{c}") for c in carried]
     cands = block_candidates(sets, cap).select(
         "genre_set", F.col("app_id").alias("item_id"), "name", "header_image", *cand_cols
     )
-    queries = sets.select(F.col("app_id").alias("query_id"), "genre_set", *[F.col(c).alias(f"q_{c}") for c in TEXT_CHANNELS])
+    queries = sets.select(F.col("app_id").alias("query_id"), "genre_set", *[F.col(c).alias(f"q_{c}") for c in carried])
     if query_filter is not None:
         queries = queries.where(query_filter)
     joined = queries.join(bounded_broadcast(cands, CANDIDATE_BROADCAST_ROWS), "genre_set").where(
@@ -126,8 +131,7 @@ def scored_pairs(
         q, i = F.col(f"q_{c}"), F.col(f"c_{c}")
         d = _distance(c, q, i)
         if lsh is not None:
-            coeffs = lsh[c]
-            d = F.when(sim.collides(sim.minhash_signature(q, coeffs), sim.minhash_signature(i, coeffs)), d)
+            d = F.when(sim.collides(F.col(f"q_sig_{c}"), F.col(f"c_sig_{c}"), len(lsh[c])), d)
         dists.append(d.alias(f"d_{c}"))
     return joined.select("query_id", "item_id", "name", "header_image", *dists)
 
