@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # Largest number of rows a join side may have to be broadcast; above it the join shuffles and
 # adaptive execution splits skewed partitions.
 DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -60,14 +61,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is proven to hold at most ``max_rows`` rows.
+def bounded_broadcast(
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    weight: Column | None = None,
+) -> DataFrame:
+    """Mark ``df`` for broadcast only when it is proven small, in rows and in estimated bytes.
 
-    ``df`` is first materialized in the checkpoint folder, so the count and the
-    join read the same stored rows and nothing upstream runs twice. Beyond the
-    bound the join is left to a shuffle, where adaptive execution splits
-    skewed keys.
+    ``df`` is first materialized in the checkpoint folder, so the check and the
+    join read the same stored rows and nothing upstream runs twice. ``weight``
+    estimates one row's bytes (default: the length of its JSON text). Beyond
+    either bound the join is left to a shuffle, where adaptive execution
+    splits skewed keys.
     """
     stored = materialize(df)
-    n = stored.limit(max_rows + 1).count()
-    return F.broadcast(stored) if n <= max_rows else stored
+    row_bytes = weight if weight is not None else F.length(F.to_json(F.struct(*[F.col(c) for c in stored.columns])))
+    stats = stored.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first()
+    small = stats["n"] <= max_rows and (stats["b"] or 0) <= max_bytes
+    return F.broadcast(stored) if small else stored

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ludora.functions import text
+from ludora.operators.common import materialize
 from ludora.plans import catalog as cat
 from ludora.sources import files
 
@@ -47,8 +48,10 @@ REFERENCE_CHANNELS = (
 )
 CHANNEL_NAMES = [c.name for c in REFERENCE_CHANNELS]
 
-# Vocabularies up to this many rows in total are broadcast to the term lookup.
-VOCABULARY_BROADCAST_ROWS = 2_000_000
+# Vocabularies whose configured sizes add up to at most this many rows are broadcast to the term
+# lookup; larger ones join by shuffle, where adaptive execution may still broadcast a vocabulary
+# that turns out small and splits partitions of very frequent terms.
+VOCABULARY_BROADCAST_ROWS = 500_000
 
 
 def _tag_with(channel: str):
@@ -178,8 +181,10 @@ def feature_vectors(complete: DataFrame, features: DataFrame, vocabulary: DataFr
 
 def export_feature_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     complete = cat.complete_games(spark, source_dir)
-    features, vocabulary = build_features(complete)
-    return feature_vectors(complete, features, vocabulary)
+    terms = channel_terms(complete)
+    # Stored once: it feeds the term lookup and the seven vector-size subqueries.
+    vocabulary = materialize(fit_vocabulary(terms))
+    return feature_vectors(complete, lookup_terms(terms, vocabulary), vocabulary)
 
 
 def run_export_feature_vectors(spark: SparkSession, source_dir: str, out_path: str) -> None:

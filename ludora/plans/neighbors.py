@@ -34,8 +34,10 @@ DEVICE_PENALTY = 0.1
 DEFAULT_CAP = 500
 DEFAULT_K = 20
 CHANNEL_K = 500
-# Candidate rows (three term arrays each) up to this count are broadcast to the pair join.
+# Candidate rows (three term arrays each) up to this count and estimated size are broadcast to
+# the pair join.
 CANDIDATE_BROADCAST_ROWS = 100_000
+CANDIDATE_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def item_sets(items: DataFrame, features: DataFrame, channels=TEXT_CHANNELS) -> DataFrame:
@@ -123,7 +125,13 @@ def scored_pairs(
     queries = sets.select(F.col("app_id").alias("query_id"), "genre_set", *[F.col(c).alias(f"q_{c}") for c in carried])
     if query_filter is not None:
         queries = queries.where(query_filter)
-    joined = queries.join(bounded_broadcast(cands, CANDIDATE_BROADCAST_ROWS), "genre_set").where(
+    # Estimated bytes of a candidate row: term indices are 4 bytes, signature values 8.
+    row_bytes = F.lit(64) + F.coalesce(F.length("name"), F.lit(0)) + F.coalesce(F.length("header_image"), F.lit(0))
+    for c in carried:
+        row_bytes = row_bytes + F.size(F.col(f"c_{c}")) * F.lit(8 if c.startswith("sig_") else 4)
+    joined = queries.join(
+        bounded_broadcast(cands, CANDIDATE_BROADCAST_ROWS, CANDIDATE_BROADCAST_BYTES, row_bytes), "genre_set"
+    ).where(
         F.col("query_id") != F.col("item_id")
     )
     dists = []

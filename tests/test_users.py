@@ -52,3 +52,24 @@ def test_network_counts_equal_walk_sums(spark):
         o3 = sum(r.walks * owned.get(r.user_id, 0) for r in mine if r.hop == 3)
         assert got[s] == (*hop, r3, o3)
     assert got[1][:3] == (2, 4, 10)
+
+
+def test_network_games_equal_walk_sums(spark):
+    links = spark.createDataFrame([(1, 2), (1, 3), (2, 4), (3, 4), (4, 5)], "user_id bigint, friend_id bigint")
+    edges = fr.undirected_edges(links)
+    seeds = spark.createDataFrame([(1,), (4,)], "seed_id bigint")
+    library = spark.createDataFrame([(2, 100), (2, 101), (5, 100), (3, 102)], "user_id bigint, app_id bigint")
+    recent = spark.createDataFrame([(5, 100), (2, 100), (2, 100)], "user_id bigint, app_id bigint")
+    for hop in (1, 2, 3):
+        got = {(r.seed_id, r.app_id): (r.owned_walks, r.recent_walks) for r in fr.network_games(seeds, edges, library, recent, hop).collect()}
+        want = {}
+        for w in fr.walks(edges, seeds, hop).where(f"hop = {hop}").collect():
+            for u, a in [(2, 100), (2, 101), (5, 100), (3, 102)]:
+                if u == w.user_id:
+                    o, r = want.get((w.seed_id, a), (0, 0))
+                    want[(w.seed_id, a)] = (o + w.walks, r)
+            for u, a in [(5, 100), (2, 100)]:
+                if u == w.user_id:
+                    o, r = want.get((w.seed_id, a), (0, 0))
+                    want[(w.seed_id, a)] = (o, r + w.walks)
+        assert got == want, hop
