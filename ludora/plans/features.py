@@ -136,12 +136,15 @@ def catalog_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_feature_job(spark: SparkSession, source_dir: str, out_dir: str, channels=REFERENCE_CHANNELS) -> None:
-    """Whole feature job: feature rows (with name and header image), games and vocabulary tables."""
+    """Whole feature job, replacing earlier output: the vocabulary, the feature rows and the
+    per-game vector table that keeps name and header image with the seven vectors."""
     complete = cat.complete_games(spark, source_dir)
-    features, vocabulary = build_features(complete, channels)
-    files.write_table(vocabulary, f"{out_dir}/vocabulary")
-    files.write_table(features, f"{out_dir}/features", sort_by=["app_id"])
-    files.write_table(complete.select("app_id", "name", "header_image"), f"{out_dir}/games")
+    terms = channel_terms(complete, channels)
+    files.write_table(fit_vocabulary(terms, channels), f"{out_dir}/vocabulary")
+    vocabulary = spark.read.parquet(f"{out_dir}/vocabulary")
+    files.write_table(lookup_terms(terms, vocabulary, channels), f"{out_dir}/features", sort_by=["app_id"])
+    features = spark.read.parquet(f"{out_dir}/features")
+    files.write_table(feature_vectors(complete, features, vocabulary), f"{out_dir}/vectors", sort_by=["app_id"])
 
 
 # ---------------------------------------------------------------- vectors and eligibility

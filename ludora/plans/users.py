@@ -405,3 +405,8 @@ def upsert_libraries(spark: SparkSession, source_dir: str) -> DataFrame:
     return merged.join(winner, ["user_id", "source"], "left_semi").select(
         "user_id", "app_id", "playtime", "position", "fetched_at", "source"
     )
+
+
+def run_upsert_libraries(spark: SparkSession, source_dir: str, out_path: str) -> None:
+    """Write the merged ownership table; a user's rows change only when the crawl is newer."""
+    files.write_table(upsert_libraries(spark, source_dir), out_path, sort_by=["user_id"])
