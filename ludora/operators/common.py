@@ -53,12 +53,19 @@ def top_k_per_group(
     return ranked if k is None else ranked.where(F.col(rank_col) <= F.lit(k))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the session's shared checkpoint folder."""
-    from ludora.sources.workspace import checkpoint_root
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut lineage by writing ``df`` as a Parquet table in the session's shared checkpoint folder.
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    One job computes and writes the rows (an eager RDD checkpoint of an
+    uncached plan would compute it twice), and the table reads back columnar,
+    so later scans prune columns and push filters.
+    """
+    from ludora.sources.workspace import new_run_folder
+
+    spark = df.sparkSession
+    path = new_run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def bounded_broadcast(

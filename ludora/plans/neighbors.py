@@ -125,6 +125,10 @@ def scored_pairs(
     queries = sets.select(F.col("app_id").alias("query_id"), "genre_set", *[F.col(c).alias(f"q_{c}") for c in carried])
     if query_filter is not None:
         queries = queries.where(query_filter)
+    # Work grows with the pairs (up to `cap` per query row), not with the input bytes, so the query
+    # side is spread by id over the configured partitions; the per-query top-k then needs no shuffle.
+    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    queries = queries.repartition(partitions, "query_id")
     # Estimated bytes of a candidate row: term indices are 4 bytes, signature values 8.
     row_bytes = F.lit(64) + F.coalesce(F.length("name"), F.lit(0)) + F.coalesce(F.length("header_image"), F.lit(0))
     for c in carried:
