@@ -20,7 +20,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ludora.functions import text
 from ludora.operators.common import materialize
