@@ -53,3 +53,35 @@ def test_ingest_details_writes_records_and_rejects(spark, sf001, tmp_path):
     assert lines == ingest.ingest_details(spark, sf001).count()
     rejects = spark.read.parquet(str(tmp_path / "rejects"))
     assert rejects.where(F.col("endpoint") != "details").count() == 0
+
+
+def test_catalog_lines_read_back_with_declared_schema(spark, sf001, tmp_path):
+    from ludora.sources import files
+
+    out = str(tmp_path / "catalog-lines")
+    cat.run_export_catalog_lines(spark, sf001, out)
+    back = files.read_catalog_lines(spark, out)
+    latest = cat.catalog_latest(spark, sf001)
+    assert back.schema == latest.schema
+    assert sorted(back.collect()) == sorted(latest.collect())
+
+
+def test_app_list_files_in_both_forms(spark, tmp_path):
+    from ludora.sources import files
+
+    # Made-up saved app lists: the envelope form and the bare-array form, pretty-printed.
+    (tmp_path / "lists").mkdir()
+    (tmp_path / "lists" / "a.json").write_text('{"applist": {"apps": [\n {"appid": 10, "name": "A"},\n {"appid": "x"}]}}')
+    (tmp_path / "lists" / "b.json").write_text('[\n  {"appid": 20},\n  {"appid": 20},\n  7\n]')
+    rows = sorted((r.app_id, r.name) for r in files.read_app_list_files(spark, str(tmp_path / "lists")).collect())
+    assert rows == [(10, "A"), (20, None), (20, None)]
+
+
+def test_query_views_binds_parameters(spark, sf001):
+    from ludora.plans import views
+
+    latest = cat.catalog_latest(spark, sf001)
+    out = views.query_views(
+        spark, {"latest": latest}, "SELECT count(*) AS n FROM latest WHERE type = :t", {"t": "game"}
+    )
+    assert out.first().n == latest.where(F.col("type") == "game").count()
