@@ -107,3 +107,18 @@ def test_publish_values_round_trip(spark, sf001):
     assert len(published) == len(records_)
     for r in published:
         assert json.loads(bytes(r.value).decode("utf-8")) == records_[r.app_id]
+
+
+def test_publish_stream_replay_does_not_duplicate_files(spark, sf001, tmp_path):
+    from ludora.plans import ingest
+    from ludora.sources import files
+
+    records = ingest.ingest_details(spark, sf001).select("app_id", "record")
+    src = str(tmp_path / "records")
+    files.write_table(records, src)
+    stream = spark.readStream.schema(records.schema).parquet(src)
+    for _ in range(2):
+        merge.run_publish_stream(stream, "catalog", str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    merge.tee_batch(merge.publish_frame(spark.read.parquet(src), "catalog"), 0, str(tmp_path / "out"))
+    lines = spark.read.text(str(tmp_path / "out")).collect()
+    assert len(lines) == records.count()
