@@ -96,3 +96,32 @@ def test_reference_sql_agrees_on_neighbors_sizes(sf001):
 
     _, rows = duckdb_rows(catalog_sql.ITEM_NEIGHBORS_SQL, sf001)
     assert len(rows) > 0
+
+
+def test_jaccard_matches_spark_ml_minhash_distance(spark, sf001):
+    """Our native Jaccard distance equals Spark ML's MinHashLSH distance column (counts ignored)."""
+    from pyspark.ml.feature import MinHashLSH
+    from pyspark.ml.linalg import SparseVector, VectorUDT
+    from pyspark.sql import types as T
+
+    sets = ap.channel_sets(spark, sf001).where("channel = 'description'").orderBy("app_id").limit(60).collect()
+    size = 1 + max(max(r.indices) for r in sets)
+    rows = [(r.app_id, SparseVector(size, list(r.indices), [2.0] * len(r.indices)), list(r.indices)) for r in sets]
+    schema = T.StructType(
+        [
+            T.StructField("app_id", T.LongType()),
+            T.StructField("v", VectorUDT()),
+            T.StructField("s", T.ArrayType(T.IntegerType())),
+        ]
+    )
+    df = spark.createDataFrame(rows, schema)
+    model = MinHashLSH(inputCol="v", outputCol="h", numHashTables=3, seed=7).fit(df)
+    joined = model.approxSimilarityJoin(df, df, 1.0, distCol="ml").select(
+        F.col("datasetA.app_id").alias("a"),
+        F.col("datasetB.app_id").alias("b"),
+        "ml",
+        sim.jaccard_distance(F.col("datasetA.s"), F.col("datasetB.s")).alias("ours"),
+    )
+    got = joined.collect()
+    assert got
+    assert all(abs(r.ml - r.ours) < 1e-12 for r in got)
