@@ -82,8 +82,18 @@ def bounded_broadcast(
     either bound the join is left to a shuffle, where adaptive execution
     splits skewed keys.
     """
+    stored, small = broadcast_check(df, max_rows, max_bytes, weight)
+    return F.broadcast(stored) if small else stored
+
+
+def broadcast_check(
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    weight: Column | None = None,
+) -> tuple[DataFrame, bool]:
+    """(``df`` materialized, whether it is within both bounds) — see ``bounded_broadcast``."""
     stored = materialize(df)
     row_bytes = weight if weight is not None else F.length(F.to_json(F.struct(*[F.col(c) for c in stored.columns])))
     stats = stored.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first()
-    small = stats["n"] <= max_rows and (stats["b"] or 0) <= max_bytes
-    return F.broadcast(stored) if small else stored
+    return stored, stats["n"] <= max_rows and (stats["b"] or 0) <= max_bytes

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludora.functions import similarity as sim
-from ludora.operators.common import bounded_broadcast, materialize, top_k_per_group
+from ludora.operators.common import bounded_broadcast, broadcast_check, materialize, top_k_per_group
 from ludora.plans import catalog as cat
 from ludora.plans import features as feat
 from ludora.sources import files
@@ -125,17 +125,18 @@ def scored_pairs(
     queries = sets.select(F.col("app_id").alias("query_id"), "genre_set", *[F.col(c).alias(f"q_{c}") for c in carried])
     if query_filter is not None:
         queries = queries.where(query_filter)
-    # Work grows with the pairs (up to `cap` per query row), not with the input bytes, so the query
-    # side is spread by id over the configured partitions; the per-query top-k then needs no shuffle.
-    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    queries = queries.repartition(partitions, "query_id")
     # Estimated bytes of a candidate row: term indices are 4 bytes, signature values 8.
     row_bytes = F.lit(64) + F.coalesce(F.length("name"), F.lit(0)) + F.coalesce(F.length("header_image"), F.lit(0))
     for c in carried:
         row_bytes = row_bytes + F.size(F.col(f"c_{c}")) * F.lit(8 if c.startswith("sig_") else 4)
-    joined = queries.join(
-        bounded_broadcast(cands, CANDIDATE_BROADCAST_ROWS, CANDIDATE_BROADCAST_BYTES, row_bytes), "genre_set"
-    ).where(
+    cands, small = broadcast_check(cands, CANDIDATE_BROADCAST_ROWS, CANDIDATE_BROADCAST_BYTES, row_bytes)
+    if small:
+        # Work grows with the pairs (up to `cap` per query row), not with the input bytes, so the query
+        # side is spread by id over the configured partitions; the per-query top-k then needs no shuffle.
+        partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        queries = queries.repartition(partitions, "query_id")
+        cands = F.broadcast(cands)
+    joined = queries.join(cands, "genre_set").where(
         F.col("query_id") != F.col("item_id")
     )
     dists = []

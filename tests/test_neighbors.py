@@ -64,3 +64,24 @@ def test_repartitioning_changes_nothing(spark, sf001):
         assert sorted(a.collect()) == sorted(b.collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_shuffle_join_path_matches_broadcast_path(spark, sf001, monkeypatch):
+    sets = nb.build_item_sets(spark, sf001)
+    broadcast = nb.top_neighbors(nb.scored_pairs(sets)).collect()
+    monkeypatch.setattr(nb, "CANDIDATE_BROADCAST_ROWS", 0)
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        shuffled = nb.top_neighbors(nb.scored_pairs(sets))
+        rows = shuffled.collect()
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert sorted(rows) == sorted(broadcast)
