@@ -15,7 +15,7 @@ from ludora.functions import display
 from ludora.functions import json as js
 from ludora.functions.text import match_form
 from ludora.operators import replies
-from ludora.operators.common import bounded_broadcast, latest_per_key, top_k_per_group
+from ludora.operators.common import bounded_broadcast, latest_per_key, materialize, top_k_per_group
 from ludora.plans import catalog as cat
 from ludora.plans import ingest
 from ludora.plans import neighbors as nb
@@ -273,18 +273,12 @@ def recommend(
     )
 
 
-def stored_neighbors(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ludora.sources.workspace import new_run_folder
-
-    return nb.run_neighbor_job(spark, source_dir, new_run_folder(spark, "neighbors"))
-
-
 def user_recommendations(
     spark: SparkSession, source_dir: str, base_url: str = display.DEFAULT_STORE_URL
 ) -> DataFrame:
-    user_seeds = top_played_seeds(spark, source_dir)
-    lists = nb.lookup_lists(stored_neighbors(spark, source_dir), user_seeds.select("seed_id"))
-    return recommend(user_seeds, lists, base_url)
+    """All users' recommendations from freshly computed neighbour lists (stored once, then broadcast
+    when small); ``run_user_recommendations`` reads a stored neighbour table instead."""
+    return recommend(top_played_seeds(spark, source_dir), nb.item_neighbors(spark, source_dir), base_url)
 
 
 def run_user_recommendations(spark: SparkSession, source_dir: str, neighbors_path: str, out_path: str) -> None:
@@ -317,13 +311,13 @@ def recommend_by_name(
 
 def seeds_without_lists(spark: SparkSession, source_dir: str) -> DataFrame:
     user_seeds = top_played_seeds(spark, source_dir)
-    stored = stored_neighbors(spark, source_dir)
+    stored = materialize(nb.item_neighbors(spark, source_dir), "neighbors")
     listed = stored.select(F.col("query_id").alias("seed_id")).distinct().withColumn("listed", F.lit(1))
     per_user = user_seeds.join(listed, "seed_id", "left").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("seeds"),
         F.sum(F.when(F.col("listed").isNull(), 1).otherwise(0)).cast("bigint").alias("seeds_without_list"),
     )
-    rec_rows = recommend(user_seeds, nb.lookup_lists(stored, user_seeds.select("seed_id"))).groupBy(
+    rec_rows = recommend(user_seeds, stored).groupBy(
         "user_id"
     ).agg(F.count(F.lit(1)).alias("rows"))
     return per_user.join(rec_rows, "user_id", "left").select(
