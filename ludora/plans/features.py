@@ -36,7 +36,7 @@ class Channel:
 
 
 # The feature job's vocabulary settings per channel: (vocabulary size, minimum document frequency).
-REFERENCE_CHANNELS = (
+DEFAULT_CHANNELS = (
     Channel("description", 100_000, 100, "description_tokens"),
     Channel("about", 1_000_000, 1, "about_tokens"),
     Channel("device", 50_000, 2, "device_tokens"),
@@ -45,7 +45,7 @@ REFERENCE_CHANNELS = (
     Channel("developers", 100_000, 1, "developers"),
     Channel("publishers", 100_000, 1, "publishers"),
 )
-CHANNEL_NAMES = [c.name for c in REFERENCE_CHANNELS]
+CHANNEL_NAMES = [c.name for c in DEFAULT_CHANNELS]
 
 # Vocabularies whose configured sizes add up to at most this many rows are broadcast to the term
 # lookup; larger ones join by shuffle, where adaptive execution may still broadcast a vocabulary
@@ -57,7 +57,7 @@ def _tag_with(channel: str):
     return lambda t: F.struct(F.lit(channel).alias("channel"), t.alias("term"))
 
 
-def channel_terms(complete: DataFrame, channels=REFERENCE_CHANNELS) -> DataFrame:
+def channel_terms(complete: DataFrame, channels=DEFAULT_CHANNELS) -> DataFrame:
     """(app_id, channel, term, count): occurrences of each term in each app's channel list.
 
     One explode over all channels keeps the app_id clustering of the input, so
@@ -74,7 +74,7 @@ def channel_terms(complete: DataFrame, channels=REFERENCE_CHANNELS) -> DataFrame
     return kept.groupBy("app_id", "channel", "term").agg(F.count(F.lit(1)).cast("int").alias("count"))
 
 
-def fit_vocabulary(terms: DataFrame, channels=REFERENCE_CHANNELS) -> DataFrame:
+def fit_vocabulary(terms: DataFrame, channels=DEFAULT_CHANNELS) -> DataFrame:
     """(channel, term, term_index, term_count, doc_count) for every channel.
 
     Keeps terms in at least ``min_df`` apps, then the ``size`` terms with the
@@ -106,11 +106,11 @@ def fit_vocabulary(terms: DataFrame, channels=REFERENCE_CHANNELS) -> DataFrame:
     )
 
 
-def vocabulary_bound(channels=REFERENCE_CHANNELS) -> int:
+def vocabulary_bound(channels=DEFAULT_CHANNELS) -> int:
     return sum(c.size for c in channels)
 
 
-def lookup_terms(terms: DataFrame, vocabulary: DataFrame, channels=REFERENCE_CHANNELS) -> DataFrame:
+def lookup_terms(terms: DataFrame, vocabulary: DataFrame, channels=DEFAULT_CHANNELS) -> DataFrame:
     """(app_id, channel, term, term_index, count) for in-vocabulary terms."""
     vocab = vocabulary.select("channel", "term", "term_index")
     if vocabulary_bound(channels) <= VOCABULARY_BROADCAST_ROWS:
@@ -118,7 +118,7 @@ def lookup_terms(terms: DataFrame, vocabulary: DataFrame, channels=REFERENCE_CHA
     return terms.join(vocab, ["channel", "term"]).select("app_id", "channel", "term", "term_index", "count")
 
 
-def build_features(complete: DataFrame, channels=REFERENCE_CHANNELS) -> tuple[DataFrame, DataFrame]:
+def build_features(complete: DataFrame, channels=DEFAULT_CHANNELS) -> tuple[DataFrame, DataFrame]:
     """(feature rows, vocabulary) of the complete games."""
     terms = channel_terms(complete, channels)
     vocabulary = fit_vocabulary(terms, channels)
@@ -134,7 +134,7 @@ def catalog_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return features
 
 
-def run_feature_job(spark: SparkSession, source_dir: str, out_dir: str, channels=REFERENCE_CHANNELS) -> None:
+def run_feature_job(spark: SparkSession, source_dir: str, out_dir: str, channels=DEFAULT_CHANNELS) -> None:
     """Whole feature job, replacing earlier output: the vocabulary, the feature rows and the
     per-game vector table that keeps name and header image with the seven vectors."""
     complete = cat.complete_games(spark, source_dir)

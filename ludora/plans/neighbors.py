@@ -51,7 +51,7 @@ def item_sets(items: DataFrame, features: DataFrame, channels=TEXT_CHANNELS) ->
     return items.join(sets, "app_id")
 
 
-def item_sets_of(latest: DataFrame, channels=feat.REFERENCE_CHANNELS) -> DataFrame:
+def item_sets_of(latest: DataFrame, channels=feat.DEFAULT_CHANNELS) -> DataFrame:
     """Materialized item sets of a latest-record catalog (vocabularies fitted on it).
 
     Eligibility, genre set and the three term sets come from one aggregation of
@@ -71,7 +71,7 @@ def item_sets_of(latest: DataFrame, channels=feat.REFERENCE_CHANNELS) -> DataFra
     return materialize(complete.select("app_id", "name", "header_image").join(kept, "app_id"))
 
 
-def build_item_sets(spark: SparkSession, source_dir: str, channels=feat.REFERENCE_CHANNELS) -> DataFrame:
+def build_item_sets(spark: SparkSession, source_dir: str, channels=feat.DEFAULT_CHANNELS) -> DataFrame:
     return item_sets_of(cat.catalog_latest(spark, source_dir), channels)
 
 

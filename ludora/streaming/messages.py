@@ -1,6 +1,6 @@
 """Catalog message topic: subscription, decoding, landing, description and offset checks.
 
-Structured Streaming replaces the reference's DStream stub. A source is either
+Structured Streaming reads the topic continuously. A source is either
 a Kafka subscription (topic list or pattern, earliest or latest) or a folder of
 landed message files with Kafka's columns, which is how the jobs are exercised
 without a broker. Landing uses ``foreachBatch`` with writes keyed by batch id,
