@@ -85,3 +85,10 @@ def test_query_views_binds_parameters(spark, sf001):
         spark, {"latest": latest}, "SELECT count(*) AS n FROM latest WHERE type = :t", {"t": "game"}
     )
     assert out.first().n == latest.where(F.col("type") == "game").count()
+
+
+def test_lookup_pushes_the_id_filter_to_the_scan(spark, sf001, tmp_path):
+    stored = nb.run_neighbor_job(spark, sf001, str(tmp_path / "table"))
+    ids = [r.query_id for r in stored.select("query_id").distinct().limit(2).collect()]
+    plan = nb.lookup_lists(stored, ids)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(query_id" in plan or "PushedFilters: [IsNotNull(query_id), In(query_id" in plan
