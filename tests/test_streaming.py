@@ -122,3 +122,21 @@ def test_publish_stream_replay_does_not_duplicate_files(spark, sf001, tmp_path):
     merge.tee_batch(merge.publish_frame(spark.read.parquet(src), "catalog"), 0, str(tmp_path / "out"))
     lines = spark.read.text(str(tmp_path / "out")).collect()
     assert len(lines) == records.count()
+
+
+def test_subscription_by_topic_list_and_pattern(spark, sf001, tmp_path):
+    batch = spark.read.parquet(f"{sf001}/catalog_messages.parquet")
+    topic = batch.select("topic").first().topic
+    want = batch.where(F.col("topic") == topic).select(*msg.POSITION).distinct().count()
+    for i, source in enumerate(
+        [
+            msg.MessageSource(path=sf001, file_glob="catalog_messages.parquet", topics=[topic]),
+            msg.MessageSource(path=sf001, file_glob="catalog_messages.parquet", pattern=topic[:3] + ".*"),
+        ]
+    ):
+        out = str(tmp_path / f"sub{i}")
+        msg.run_landing(spark, source, out)
+        landed = msg.landed_messages(spark, out)
+        if i == 0:
+            assert landed.count() == want
+        assert landed.where(F.col("topic") == topic).count() == want
