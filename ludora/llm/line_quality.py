@@ -19,6 +19,7 @@ from ludora.llm.samples import fit_logistic, fold, logistic, sample_labelled
 from ludora.llm.words import NEWLINE, Block, blocks, mix
 
 GOOD_SCORE = 0.7
+SHORT_CHARS = 300
 STEPS = 200
 RATE = 0.1
 RIDGE = 1e-3
@@ -110,13 +111,17 @@ class LineModel:
     curve: np.ndarray
 
     def measure(self, block: Block) -> np.ndarray:
-        """Log odds of bad text in each document, by length; documents without a word are all bad."""
+        """Log odds of bad text in each document, by length, and the same for short documents, which show less.
+
+        Documents without a word are all bad.
+        """
         features, length, rows = line_features(block)
         bad = marginals(features @ self.weights, self.switch, rows)[0][:, 1] if len(rows) else np.empty(0)
         total = np.bincount(rows, weights=length, minlength=len(block))
         share = np.bincount(rows, weights=length * bad, minlength=len(block)) / np.maximum(total, 1)
         share = np.clip(np.where(total > 0, share, 1.0), 1e-4, 1 - 1e-4)
-        return np.log(share / (1 - share))[:, None]
+        odds = np.log(share / (1 - share))
+        return np.column_stack((odds, odds * (total < SHORT_CHARS), (total > 0) & (total < SHORT_CHARS)))
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability of good quality."""
@@ -129,7 +134,7 @@ def fit_lines(sample: list[tuple[str, int]]) -> LineModel:
     good = np.array([label > 0 for _, label in sample], dtype=float)
     parts = list(blocks(pa.array([t for t, _ in sample], pa.string())))
     lines = [line_features(b) for b in parts]
-    model = LineModel(np.zeros(3 * 13), np.zeros((2, 2)), np.array([-1.0, 0.0]))
+    model = LineModel(np.zeros(3 * 13), np.zeros((2, 2)), np.array([-1.0, 0.0, 0.0, 0.0]))
     if not len(good) or good.min() == good.max():
         return model
     x = np.concatenate([f for f, _, _ in lines])

@@ -39,17 +39,15 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLA
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0, steps: int = 25) -> np.ndarray:
-    """Weights of a logistic regression, the last one for the constant; by Newton's method, classes weighted alike."""
+    """Weights of a logistic regression, the last one for the constant; by Newton's method."""
     x = np.column_stack((features, np.ones(len(features))))
-    share = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
-    weight = np.where(labels > 0, 0.5 / share, 0.5 / (1 - share))
     penalty = ridge * np.eye(x.shape[1])
     penalty[-1, -1] = 1e-3
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        curve = weight * np.maximum(p * (1 - p), 1e-6)
-        w -= np.linalg.solve((x * curve[:, None]).T @ x + penalty, x.T @ (weight * (p - labels)) + penalty @ w)
+        curve = np.maximum(p * (1 - p), 1e-6)
+        w -= np.linalg.solve((x * curve[:, None]).T @ x + penalty, x.T @ (p - labels) + penalty @ w)
     return w
 
 

@@ -11,7 +11,7 @@ beginnings from labelled texts in any language.
 from __future__ import annotations
 
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -30,7 +30,8 @@ INSULTS = (
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pig iron", "guinea pig", "fool proof", "class clown")
 INSULT_WEIGHT = 3.0
 STEM_LETTERS = range(3, 13)
-MIN_EVIDENCE = 20.0
+MIN_EVIDENCE = 15.0
+MIN_ODDS = 2.0
 
 # Cyrillic, Greek and other letters that look like Latin ones.
 LOOK_ALIKES = dict(
@@ -106,26 +107,38 @@ class ToxicityModel:
 
 
 def learn_stems(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
-    """Shortest word beginnings that toxic texts hold far more often than others, with their log odds."""
+    """Word beginnings that tell toxic texts from others, with their log odds.
+
+    The most telling ones come first, the longest of equals, and each further one must explain toxic
+    texts that hold none so far; chance finds are too weak to pass.
+    """
 
     def beginnings(text: str) -> set[str]:
         words = set(folded(text).split())
         return {w[:n] for w in words for n in STEM_LETTERS if len(w) >= n}
 
-    with_it = Counter(s for t, bad in zip(texts, toxic, strict=True) if bad for s in beginnings(t))
-    with_it = {s: n for s, n in with_it.items() if n >= 3}
-    without = Counter(s for t, bad in zip(texts, toxic, strict=True) if not bad for s in beginnings(t) & with_it.keys())
+    holders = defaultdict(set)
+    for i in np.flatnonzero(toxic):
+        for stem in beginnings(texts[i]):
+            holders[stem].add(int(i))
+    holders = {s: found for s, found in holders.items() if len(found) >= 3}
+    others = Counter(s for i in np.flatnonzero(~toxic) for s in beginnings(texts[i]) & holders.keys())
     n_bad, n_good = int(toxic.sum()), int((~toxic).sum())
-    found: dict[str, float] = {}
-    for stem in sorted(with_it, key=len):
-        a, b = with_it[stem], without[stem]
+    ranked = []
+    for stem, found in holders.items():
+        a, b = len(found), others[stem]
         expected = (a + b) * n_bad / (n_bad + n_good)
         evidence = 2 * (a * np.log(a / expected) + (b * np.log(b / (a + b - expected)) if b else 0.0))
         odds = np.log((a + 0.5) / (n_bad + 1)) - np.log((b + 0.5) / (n_good + 1))
-        known = any(stem[:n] in found for n in STEM_LETTERS if n < len(stem))
-        if evidence >= MIN_EVIDENCE and odds >= 2.5 and not known:
-            found[stem] = float(odds)
-    return found
+        if evidence >= MIN_EVIDENCE and odds >= MIN_ODDS:
+            ranked.append((-evidence, -len(stem), stem, float(odds)))
+    explained: set[int] = set()
+    chosen: dict[str, float] = {}
+    for _, _, stem, odds in sorted(ranked):
+        if len(holders[stem] - explained) >= 3:
+            explained |= holders[stem]
+            chosen[stem] = odds
+    return chosen
 
 
 def fit_toxicity(sample: list[tuple[str, int]], exceptions: tuple[str, ...] = EXCEPTIONS) -> ToxicityModel:
