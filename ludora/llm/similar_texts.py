@@ -149,11 +149,11 @@ def components(edges: DataFrame) -> DataFrame:
         stars = materialize(small.union(smallest).distinct())
 
 
-def _linked(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets overlap by ``percent`` of their union."""
+def _linked(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose shingle sets overlap by ``percent`` of their union; only their sets are moved."""
     pairs = materialize(pairs)
     ids = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), 2_000_000)
-    sets = points.join(ids, "set_key", "left_semi").select("set_key", "shingles")
+    sets = signed.select("set_key", "shingles").join(ids, "set_key", "left_semi").dropDuplicates(["set_key"])
     left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y"))
 
@@ -228,7 +228,7 @@ def group_similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int
 
     schema = "doc_id bigint, n_shingles bigint, set_key bigint, bands array<bigint>, counts binary, shingles binary"
     signed = materialize(docs.select("doc_id", "text").mapInArrow(sign, schema))
-    firsts = [F.first(c).alias(c) for c in ("n_shingles", "bands", "counts", "shingles")]
+    firsts = [F.first(c).alias(c) for c in ("n_shingles", "bands", "counts")]
     points = materialize(
         signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("least_id"), *firsts)
     )
@@ -241,7 +241,7 @@ def group_similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int
     nearest = Window.partitionBy("a").orderBy(F.desc("n"), "b")
     centres = filed.where("set_key != centre").groupBy(F.col("set_key").alias("a"), F.col("centre").alias("b"))
     stars = centres.agg(F.count("*").alias("n")).withColumn("rank", F.row_number().over(nearest))
-    links = _linked(stars.where(F.col("rank") <= STARS).select("a", "b"), points, percent)
+    links = _linked(stars.where(F.col("rank") <= STARS).select("a", "b"), signed, percent)
 
     roots = components(links)
     rooted = filed.join(roots, F.col("set_key") == F.col("node"), "left").select(
@@ -251,7 +251,7 @@ def group_similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int
     members = rooted.join(open_trees.select("tree"), "tree").join(
         points.select("set_key", "n_shingles", "counts"), "set_key"
     )
-    more = _linked(_tree_pairs(materialize(members), percent), points, percent)
+    more = _linked(_tree_pairs(materialize(members), percent), signed, percent)
 
     roots = components(links.union(more))
     rooted = points.join(roots, F.col("set_key") == F.col("node"), "left").select(
