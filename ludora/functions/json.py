@@ -14,7 +14,14 @@ INTEGRAL_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def parse(text: Column) -> Column:
-    return F.try_parse_json(text)
+    """The text as one JSON value, or null.
+
+    The parser ignores whatever follows a complete value, so the text is read as
+    the first of two array elements: anything after it breaks the array or adds to it.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    whole = at(framed, "$[1]").isNotNull() & at(framed, "$[2]").isNull()
+    return F.when(whole, at(framed, "$[0]"))
 
 
 def at(variant: Column, path: str) -> Column:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ludora.functions import json as js
 from ludora.operators import replies
-from ludora.operators.common import first_per_key
+from ludora.operators.common import first_per_key, materialize
 from ludora.sources import files
 from ludora.sources.tables import read_table
+from ludora.sources.workspace import new_run_folder
 
 PROGRESS_ENDPOINTS = ["details", "reviews"]
 
@@ -23,12 +24,14 @@ def responses(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "api_responses")
 
 
-def classified_replies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return replies.classify(responses(spark, source_dir))
+def classified_replies(spark: SparkSession, source_dir: str, *endpoints: str) -> DataFrame:
+    """Classified replies of the given endpoints (all without any); the filter reaches the scan."""
+    log = responses(spark, source_dir)
+    return replies.classify(log.where(F.col("endpoint").isin(*endpoints)) if endpoints else log)
 
 
-def first_valid_responses(spark: SparkSession, source_dir: str) -> DataFrame:
-    return replies.first_valid(classified_replies(spark, source_dir))
+def first_valid_responses(spark: SparkSession, source_dir: str, *endpoints: str) -> DataFrame:
+    return replies.first_valid(classified_replies(spark, source_dir, *endpoints))
 
 
 def rejected_responses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,11 +68,11 @@ def detail_records(valid: DataFrame, keep_body: bool = False) -> DataFrame:
 
 
 def ingest_details(spark: SparkSession, source_dir: str) -> DataFrame:
-    return detail_records(first_valid_responses(spark, source_dir)).drop("fetched_at")
+    return detail_records(first_valid_responses(spark, source_dir, "details")).drop("fetched_at")
 
 
 def run_ingest_details(spark: SparkSession, source_dir: str, records_path: str, rejects_path: str) -> None:
-    classified = classified_replies(spark, source_dir)
+    classified = classified_replies(spark, source_dir, "details")
     records = detail_records(replies.first_valid(classified))
     files.write_json_lines(records.select(F.col("record").alias("line")), records_path)
     rejected = replies.rejects(classified).where(F.col("endpoint") == "details")
@@ -88,11 +91,11 @@ def review_summaries(valid: DataFrame) -> DataFrame:
 
 
 def ingest_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return review_summaries(first_valid_responses(spark, source_dir))
+    return review_summaries(first_valid_responses(spark, source_dir, "reviews"))
 
 
 def run_ingest_reviews(spark: SparkSession, source_dir: str, summaries_path: str, rejects_path: str) -> None:
-    classified = classified_replies(spark, source_dir)
+    classified = classified_replies(spark, source_dir, "reviews")
     summaries = review_summaries(replies.first_valid(classified))
     files.write_json_lines(summaries.select(F.col("summary").alias("line")), summaries_path)
     files.write_table(replies.rejects(classified).where(F.col("endpoint") == "reviews"), rejects_path)
@@ -120,21 +123,22 @@ def review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- app lists
 
 
-def app_list_rows(valid: DataFrame) -> DataFrame:
-    """(request_id, app_id, name) per listed element with an integer appid."""
+def app_list_rows(valid: DataFrame, *carried: str) -> DataFrame:
+    """(request_id, app_id, name) per listed element with an integer appid, and columns ``carried`` from its reply."""
     lists = valid.where(F.col("endpoint") == "app_list")
     body = js.parse(F.col("body"))
     apps = F.coalesce(js.as_array(js.at(body, "$.applist.apps")), js.as_array(body))
-    elements = lists.select("request_id", F.explode(apps).alias("e"))
+    elements = lists.select("request_id", *carried, F.explode(apps).alias("e"))
     return elements.select(
         "request_id",
         js.integer_value(js.at(F.col("e"), "$.appid")).alias("app_id"),
         js.string_value(js.at(F.col("e"), "$.name")).alias("name"),
+        *carried,
     ).where(F.col("app_id").isNotNull())
 
 
 def read_app_list(spark: SparkSession, source_dir: str) -> DataFrame:
-    return app_list_rows(first_valid_responses(spark, source_dir))
+    return app_list_rows(first_valid_responses(spark, source_dir, "app_list"))
 
 
 def current_list(valid: DataFrame) -> DataFrame:
@@ -143,7 +147,7 @@ def current_list(valid: DataFrame) -> DataFrame:
     newest = full.select(
         F.max_by("request_id", F.struct("fetched_at", "request_id")).alias("request_id")
     ).where(F.col("request_id").isNotNull())
-    return app_list_rows(full).join(newest, "request_id", "left_semi")
+    return app_list_rows(full, "fetched_at").join(newest, "request_id", "left_semi")
 
 
 def listed_apps(valid: DataFrame) -> DataFrame:
@@ -177,26 +181,45 @@ def apps_to_crawl(saved_ids: DataFrame, new_ids: DataFrame) -> DataFrame:
 
 def refresh_app_list(spark: SparkSession, source_dir: str) -> DataFrame:
     saved = snapshot(read_table(spark, source_dir, "app_snapshots"), newest=True)
-    return apps_to_crawl(saved, current_list(first_valid_responses(spark, source_dir)))
+    return apps_to_crawl(saved, current_list(first_valid_responses(spark, source_dir, "app_list")))
 
 
 def run_refresh_app_list(spark: SparkSession, source_dir: str, snapshot_path: str, crawl_path: str) -> bool:
-    """Save the new list as the snapshot and write the apps to crawl, only when the list changed."""
+    """Save the new list as the snapshot and write the apps to crawl, only when a list came and differs."""
     saved = snapshot(read_table(spark, source_dir, "app_snapshots"), newest=True)
-    new_rows = current_list(first_valid_responses(spark, source_dir))
-    if list_changes(saved, new_rows).isEmpty():
+    return save_changed_list(saved, fetched_list(spark, source_dir), snapshot_path, crawl_path)
+
+
+def fetched_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(app_id, name, snapshot_at) of the newest usable app list, stored so that all its readers see the same."""
+    rows = current_list(first_valid_responses(spark, source_dir, "app_list"))
+    return materialize(rows.select("app_id", "name", F.col("fetched_at").alias("snapshot_at")), "app-list")
+
+
+def save_changed_list(saved: DataFrame, fetched: DataFrame, snapshot_path: str, crawl_path: str | None = None) -> bool:
+    """Write ``fetched`` as the next snapshot if it has rows and other apps than ``saved``; else change nothing."""
+    if fetched.isEmpty() or list_changes(saved, fetched).isEmpty():
         return False
-    files.write_table(new_rows.select("app_id", "name"), snapshot_path)
-    files.write_table(new_rows.select("app_id").distinct(), crawl_path)
+    files.write_table(fetched, snapshot_path)
+    if crawl_path:
+        files.write_table(fetched.select("app_id").distinct(), crawl_path)
     return True
 
 
+def save_app_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The saved app list as the next comparison reads it: replaced by a changed list, never by a failed fetch."""
+    saved = snapshot(read_table(spark, source_dir, "app_snapshots"), newest=True)
+    path = new_run_folder(spark, "snapshot")
+    if save_changed_list(saved, fetched_list(spark, source_dir), path):
+        return spark.read.parquet(path)
+    return saved.select("app_id", "name", "snapshot_at")
+
+
 # ---------------------------------------------------------------- progress
 
 
 def ingest_progress(spark: SparkSession, source_dir: str) -> DataFrame:
-    classified = classified_replies(spark, source_dir)
-    listed = listed_apps(replies.first_valid(classified))
+    listed = listed_apps(first_valid_responses(spark, source_dir, "app_list"))
     targets = (
         responses(spark, source_dir)
         .where(F.col("endpoint").isin(PROGRESS_ENDPOINTS))
@@ -215,8 +238,7 @@ def ingest_progress(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def missing_app_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    classified = classified_replies(spark, source_dir)
-    valid = replies.first_valid(classified)
+    valid = first_valid_responses(spark, source_dir, "app_list", "details")
     listed = listed_apps(valid)
     records = detail_records(valid).select("app_id")
     requested = (
@@ -233,7 +255,7 @@ def missing_app_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pending_details(spark: SparkSession, source_dir: str) -> DataFrame:
-    classified = classified_replies(spark, source_dir)
+    classified = classified_replies(spark, source_dir, "app_list", "details")
     listed = listed_apps(replies.first_valid(classified))
     finished = replies.finished_requests(classified.where(F.col("endpoint") == "details"))
     requests = (

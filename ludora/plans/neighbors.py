@@ -20,6 +20,8 @@ Plan, Spark-first:
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,8 @@ CHANNEL_K = 500
 # the pair join.
 CANDIDATE_BROADCAST_ROWS = 100_000
 CANDIDATE_BROADCAST_BYTES = 64 * 1024 * 1024
+BLOCK_SALTS = 16
+SMALL_CATALOG_MIN_DF = 5
 
 
 def item_sets(items: DataFrame, features: DataFrame, channels=TEXT_CHANNELS) -> DataFrame:
@@ -136,7 +140,12 @@ def scored_pairs(
         partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         queries = queries.repartition(partitions, "query_id")
         cands = F.broadcast(cands)
-    joined = queries.join(cands, "genre_set").where(
+    else:
+        # A large genre block would meet in one task: its queries are dealt over salts, and each salt
+        # gets a copy of the block's candidates.
+        queries = queries.withColumn("salt", F.pmod(F.xxhash64("query_id"), F.lit(BLOCK_SALTS)).cast("int"))
+        cands = cands.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_SALTS - 1))))
+    joined = queries.join(cands, ["genre_set"] if small else ["genre_set", "salt"]).where(
         F.col("query_id") != F.col("item_id")
     )
     dists = []
@@ -197,6 +206,13 @@ def item_neighbors(spark: SparkSession, source_dir: str, cap: int | None = DEFAU
     return top_neighbors(scored_pairs(build_item_sets(spark, source_dir), cap), k)
 
 
+def item_neighbors_small(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``item_neighbors`` for small catalogs: description terms count from five games on instead of a hundred."""
+    first, *others = feat.DEFAULT_CHANNELS
+    channels = (replace(first, min_df=SMALL_CATALOG_MIN_DF), *others)
+    return top_neighbors(scored_pairs(build_item_sets(spark, source_dir, channels)))
+
+
 def similar_items_for_app(
     spark: SparkSession, source_dir: str, app_id: int | None = None, k: int = CHANNEL_K, cap: int = DEFAULT_CAP
 ) -> DataFrame:

@@ -57,7 +57,7 @@ def owned_rows(valid: DataFrame) -> DataFrame:
 
 
 def unwrap_owned(spark: SparkSession, source_dir: str) -> DataFrame:
-    return owned_rows(ingest.first_valid_responses(spark, source_dir)).drop("fetched_at")
+    return owned_rows(ingest.first_valid_responses(spark, source_dir, "owned")).drop("fetched_at")
 
 
 def recent_rows(valid: DataFrame, cap: int = RECENT_CAP) -> DataFrame:
@@ -73,7 +73,7 @@ def recent_rows(valid: DataFrame, cap: int = RECENT_CAP) -> DataFrame:
 
 
 def unwrap_recent(spark: SparkSession, source_dir: str, cap: int = RECENT_CAP) -> DataFrame:
-    return recent_rows(ingest.first_valid_responses(spark, source_dir), cap)
+    return recent_rows(ingest.first_valid_responses(spark, source_dir, "recent"), cap)
 
 
 def friend_rows(valid: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def friend_rows(valid: DataFrame) -> DataFrame:
 
 
 def unwrap_friends(spark: SparkSession, source_dir: str) -> DataFrame:
-    return friend_rows(ingest.first_valid_responses(spark, source_dir))
+    return friend_rows(ingest.first_valid_responses(spark, source_dir, "friends"))
 
 
 def resolved_users(valid: DataFrame) -> DataFrame:
@@ -255,7 +255,7 @@ def recommend(
     when a count proves it small, so a seed shared by millions of users never
     concentrates in one task.
     """
-    lists = neighbors.select(
+    lists = neighbors.where(F.col("rank") <= first_quota).select(
         F.col("query_id").alias("seed_id"), "rank", "item_id", "name", "header_image"
     )
     joined = user_seeds.join(bounded_broadcast(lists), "seed_id").where(
@@ -295,7 +295,8 @@ def recommend_by_name(
     base_url: str = display.DEFAULT_STORE_URL,
 ) -> DataFrame:
     resolved = resolve_names(spark, source_dir, names).where(F.col("user_id").isNotNull())
-    recs = user_recommendations(spark, source_dir, base_url).withColumnRenamed("name", "item_name")
+    asked = top_played_seeds(spark, source_dir).join(resolved, "user_id", "left_semi")
+    recs = recommend(asked, nb.item_neighbors(spark, source_dir), base_url).withColumnRenamed("name", "item_name")
     return resolved.join(recs, "user_id").select(
         "name",
         "user_id",
@@ -381,7 +382,7 @@ def upsert_libraries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge crawled owned-games replies into the landed libraries: per user the newer fetch wins,
     ties keep the landed one; a private reply still counts as a fetch with no rows."""
     landed = latest_libraries(spark, source_dir).withColumn("source", F.lit("landed"))
-    valid = ingest.first_valid_responses(spark, source_dir)
+    valid = ingest.first_valid_responses(spark, source_dir, "owned")
     crawl_fetch = chosen_user_replies(valid, "owned").select("user_id", F.col("fetched_at").alias("crawl_at"))
     crawled = owned_rows(valid)
     crawled = crawled.groupBy("user_id", "app_id").agg(
