@@ -9,8 +9,9 @@ on the shingles themselves.
 Points are dealt to trees by signatures of their rarest hashes: two documents
 at the threshold miss all common trees with a probability below 1e-9. Texts with
 equal sets are one point. Groups that link in a star around one member are
-joined first, so that a tree only has to look for links between groups, and
-large trees are built in slices.
+joined first, then each point with the closest one outside its group. Only what
+is still apart after that is compared in full, so a large group of near copies
+isn't expanded into its pairs. Large trees are built in slices.
 """
 
 from __future__ import annotations
@@ -110,8 +111,8 @@ class CountTree:
         self.top = np.maximum.reduceat(self.points, self.begin, axis=0)
         self.least = np.minimum.reduceat(self.sizes, self.begin)
 
-    def pairs(self, percent: int, group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of points of different groups whose smaller counts add up to the overlap they need."""
+    def pairs(self, percent: int, group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Pairs of points of different groups whose smaller counts add up to the overlap they need, and what is over."""
         group = group[self.order]
         for i, a in enumerate(self.begin):
             bound = np.minimum(self.top[i], self.top[i:]).sum(axis=1)
@@ -125,7 +126,19 @@ class CountTree:
                 need = needed_overlap(self.sizes[left, None], self.sizes[None, right], percent)
                 x, y = np.nonzero(apart & (shared >= need))
                 later = x + a < y + b
-                yield self.order[x[later] + a], self.order[y[later] + b]
+                x, y = x[later], y[later]
+                yield self.order[x + a], self.order[y + b], (shared - need)[x, y]
+
+    def closest(self, percent: int, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of ``pairs``, the one with the most left over for each point."""
+        most, other = np.full(len(group), -1), np.zeros(len(group), dtype=np.int64)
+        for x, y, over in self.pairs(percent, group):
+            order = np.argsort(over)  # of several pairs of a point, the last is kept
+            for a, b in ((x[order], y[order]), (y[order], x[order])):
+                better = over[order] > most[a]
+                most[a[better]], other[a[better]] = over[order][better], b[better]
+        found = np.flatnonzero(most >= 0)
+        return found, other[found]
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -171,8 +184,8 @@ def _linked(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     return materialize(joined.mapInArrow(verify, "a bigint, b bigint"))
 
 
-def _tree_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs that the trees let through, from (tree, set_key, root, n_shingles, counts)."""
+def _tree_pairs(members: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Pairs that the trees let through, from (tree, set_key, root, n_shingles, counts); all, or each point's closest."""
     slices = F.ceil(F.col("n") / SLICE).cast("int")
     own = F.pmod(F.xxhash64("set_key", "tree"), slices).cast("int")
     sized = members.join(members.groupBy("tree").agg(F.count("*").alias("n")), "tree")
@@ -199,7 +212,8 @@ def _tree_pairs(members: DataFrame, percent: int) -> DataFrame:
             found: set[tuple[int, int]] = set()
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 points = np.frombuffer(b"".join(data.slice(a, b - a).to_pylist()), dtype="<u2").reshape(-1, GROUPS)
-                for x, y in CountTree(points.astype(np.int32), sizes[a:b]).pairs(percent, roots[a:b]):
+                boxes = CountTree(points.astype(np.int32), sizes[a:b])
+                for x, y, *_ in [boxes.closest(percent, roots[a:b])] if closest else boxes.pairs(percent, roots[a:b]):
                     x, y = keys[a:b][x], keys[a:b][y]
                     found.update(zip(np.minimum(x, y).tolist(), np.maximum(x, y).tolist(), strict=True))
             pairs = np.array(sorted(found), dtype=np.int64).reshape(-1, 2)
@@ -243,17 +257,19 @@ def group_similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int
     stars = centres.agg(F.count("*").alias("n")).withColumn("rank", F.row_number().over(nearest))
     links = _linked(stars.where(F.col("rank") <= STARS).select("a", "b"), signed, percent)
 
-    roots = components(links)
-    rooted = filed.join(roots, F.col("set_key") == F.col("node"), "left").select(
-        "tree", "set_key", F.coalesce("root", "set_key").alias("root")
-    )
-    open_trees = rooted.groupBy("tree").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
-    members = rooted.join(open_trees.select("tree"), "tree").join(
-        points.select("set_key", "n_shingles", "counts"), "set_key"
-    )
-    more = _linked(_tree_pairs(materialize(members), percent), signed, percent)
+    for closest in (True, False):
+        roots = components(links)
+        rooted = filed.join(roots, F.col("set_key") == F.col("node"), "left").select(
+            "tree", "set_key", F.coalesce("root", "set_key").alias("root")
+        )
+        open_trees = rooted.groupBy("tree").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
+        members = rooted.join(open_trees.select("tree"), "tree").join(
+            points.select("set_key", "n_shingles", "counts"), "set_key"
+        )
+        # The roots stand for the links so far.
+        links = roots.toDF("a", "b").union(_linked(_tree_pairs(materialize(members), percent, closest), signed, percent))
 
-    roots = components(links.union(more))
+    roots = components(links)
     rooted = points.join(roots, F.col("set_key") == F.col("node"), "left").select(
         "set_key", "least_id", F.coalesce("root", "set_key").alias("root")
     )

@@ -76,7 +76,7 @@ def test_count_tree_finds_every_pair_within_the_bound():
     points = rng.poisson(3, (200, 8)).astype(np.int32)
     sizes = points.sum(axis=1)
     found = set()
-    for x, y in similar_texts.CountTree(points, sizes).pairs(80, np.arange(200)):
+    for x, y, _ in similar_texts.CountTree(points, sizes).pairs(80, np.arange(200)):
         found |= {(min(a, b), max(a, b)) for a, b in zip(x.tolist(), y.tolist(), strict=True)}
     want = {
         (a, b)
@@ -85,6 +85,10 @@ def test_count_tree_finds_every_pair_within_the_bound():
         if np.minimum(points[a], points[b]).sum() >= similar_texts.needed_overlap(sizes[a], sizes[b], 80)
     }
     assert found == want
+    over = {(a, b): np.minimum(points[a], points[b]).sum() - similar_texts.needed_overlap(sizes[a], sizes[b], 80) for a, b in want}
+    most = {x: max(v for pair, v in over.items() if x in pair) for x in {x for pair in want for x in pair}}
+    closest = zip(*(x.tolist() for x in similar_texts.CountTree(points, sizes).closest(80, np.arange(200))), strict=True)
+    assert {x: over[min(x, y), max(x, y)] for x, y in closest} == most
 
 
 def test_repeated_passages_match_a_plain_count(docs, nothing):
