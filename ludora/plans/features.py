@@ -9,9 +9,8 @@ Plan shape (one Spark job graph, no driver round trips):
                                                      └─ broadcast join with the (size-bounded) vocabulary
 
 The vocabulary is bounded by configuration (the sum of channel sizes), which is
-what makes broadcasting it safe; the per-channel numbering first prunes terms
-whose count cannot make the cut, so the one window per channel holds about
-``size`` rows rather than the whole corpus vocabulary.
+what makes broadcasting it safe; numbering adds up counts of groups of terms, so
+no window holds the terms of a whole channel.
 """
 
 from __future__ import annotations
@@ -52,6 +51,9 @@ CHANNEL_NAMES = [c.name for c in DEFAULT_CHANNELS]
 # that turns out small and splits partitions of very frequent terms.
 VOCABULARY_BROADCAST_ROWS = 500_000
 
+# Terms of one count are numbered in groups that share this many first letters.
+START_LETTERS = 3
+
 
 def _tag_with(channel: str):
     return lambda t: F.struct(F.lit(channel).alias("channel"), t.alias("term"))
@@ -92,15 +94,21 @@ def fit_vocabulary(terms: DataFrame, channels=DEFAULT_CHANNELS) -> DataFrame:
         .withColumn("size", size)
         .where(F.col("doc_count") >= min_df)
     )
-    # Counts that can still reach the cut: fewer than `size` terms have a strictly larger count.
-    by_count = stats.groupBy("channel", "term_count", "size").agg(F.count(F.lit(1)).alias("terms"))
-    above = F.sum("terms").over(
-        Window.partitionBy("channel").orderBy(F.desc("term_count")).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    reachable = by_count.withColumn("above", F.coalesce(above, F.lit(0))).where(F.col("above") < F.col("size"))
-    kept = stats.join(reachable.select("channel", "term_count"), ["channel", "term_count"], "left_semi")
-    order = Window.partitionBy("channel").orderBy(F.desc("term_count"), F.col("term"))  # UTF-8 byte order
-    numbered = kept.withColumn("term_index", (F.row_number().over(order) - 1).cast("int"))
+    # A term's position is the number of terms with a larger count, plus those of its count that start
+    # with earlier letters, plus its place among those that share both. So no task holds a whole channel,
+    # nor all terms of one count (most terms occur once).
+    stats = stats.withColumn("start", F.substring("term", 1, START_LETTERS))
+    by_start = stats.groupBy("channel", "size", "term_count", "start").agg(F.count(F.lit(1)).alias("terms"))
+    by_count = by_start.groupBy("channel", "size", "term_count").agg(F.sum("terms").alias("terms"))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    larger = F.sum("terms").over(before.partitionBy("channel").orderBy(F.desc("term_count")))
+    earlier = F.sum("terms").over(before.partitionBy("channel", "term_count").orderBy("start"))  # UTF-8 byte order
+    by_count = by_count.select("channel", "term_count", F.coalesce(larger, F.lit(0)).alias("larger"))
+    first = (F.col("larger") + F.coalesce(earlier, F.lit(0))).alias("first")
+    starts = by_start.join(by_count, ["channel", "term_count"]).select("channel", "term_count", "start", "size", first)
+    kept = stats.drop("size").join(starts.where("first < size"), ["channel", "term_count", "start"])
+    place = F.row_number().over(Window.partitionBy("channel", "term_count", "start").orderBy("term"))
+    numbered = kept.withColumn("term_index", (F.col("first") + place - 1).cast("int"))
     return numbered.where(F.col("term_index") < F.col("size")).select(
         "channel", "term", "term_index", "term_count", "doc_count"
     )

@@ -6,12 +6,10 @@ Plan, Spark-first:
   text channels) is materialized once with ``checkpoint()`` so every branch reads it;
 * candidates are the ``cap`` lowest app ids of each genre block: a row_number
   filter that Spark pre-limits map-side (WindowGroupLimit), so a hot block is
-  never shipped whole;
+  never shipped whole; without a cap, they are the whole block;
 * query items meet their block's candidates in one equi-join on the genre set.
-  The candidate side holds at most ``cap`` rows per block; it is broadcast when a
-  count proves it small, so the query side is never shuffled and a hot block
-  cannot skew a task; otherwise the join shuffles and adaptive execution splits
-  skewed blocks;
+  The candidate side is broadcast when its rows and bytes prove it small;
+  otherwise both sides of a block are dealt over many tasks;
 * the three channel distances are computed on the same joined row (one array
   intersection each), and ``least`` replaces a union-and-deduplicate of channel
   results;
@@ -44,25 +42,12 @@ BLOCK_SALTS = 16
 SMALL_CATALOG_MIN_DF = 5
 
 
-def item_sets(items: DataFrame, features: DataFrame, channels=TEXT_CHANNELS) -> DataFrame:
-    """Eligible items with one sorted term-index array per channel."""
-    sets = features.where(F.col("channel").isin(channels)).groupBy("app_id").agg(
-        *[
-            F.array_sort(F.collect_list(F.when(F.col("channel") == c, F.col("term_index")))).alias(c)
-            for c in channels
-        ]
-    )
-    return items.join(sets, "app_id")
-
-
-def item_sets_of(latest: DataFrame, channels=feat.DEFAULT_CHANNELS) -> DataFrame:
-    """Materialized item sets of a latest-record catalog (vocabularies fitted on it).
+def item_sets(games: DataFrame, features: DataFrame) -> DataFrame:
+    """Materialized item sets: the games with terms in all channels, with their genres and sorted term indices.
 
     Eligibility, genre set and the three term sets come from one aggregation of
     the feature rows per app, which keeps the app_id clustering of the features.
     """
-    complete = cat.complete_records(latest)
-    features, _ = feat.build_features(complete, channels)
     per_app = features.groupBy("app_id").agg(
         F.countDistinct("channel").alias("channels"),
         F.array_sort(F.collect_set(F.when(F.col("channel") == "genres", F.col("term")))).alias("genre_set"),
@@ -71,8 +56,20 @@ def item_sets_of(latest: DataFrame, channels=feat.DEFAULT_CHANNELS) -> DataFrame
             for c in TEXT_CHANNELS
         ],
     )
-    kept = per_app.where(F.col("channels") == len(channels)).drop("channels")
-    return materialize(complete.select("app_id", "name", "header_image").join(kept, "app_id"))
+    kept = per_app.where(F.col("channels") == len(feat.CHANNEL_NAMES)).drop("channels")
+    return materialize(games.select("app_id", "name", "header_image").join(kept, "app_id"))
+
+
+def item_sets_of(latest: DataFrame, channels=feat.DEFAULT_CHANNELS) -> DataFrame:
+    """Item sets of a latest-record catalog (vocabularies fitted on it)."""
+    complete = cat.complete_records(latest)
+    return item_sets(complete, feat.build_features(complete, channels)[0])
+
+
+def stored_item_sets(spark: SparkSession, features_dir: str) -> DataFrame:
+    """Item sets from the tables that the feature job stored in ``features_dir``."""
+    games = files.read_table_at(spark, f"{features_dir}/vectors")
+    return item_sets(games, files.read_table_at(spark, f"{features_dir}/features"))
 
 
 def build_item_sets(spark: SparkSession, source_dir: str, channels=feat.DEFAULT_CHANNELS) -> DataFrame:
@@ -84,6 +81,8 @@ def build_item_sets(spark: SparkSession, source_dir: str, channels=feat.DEFAULT_
 
 def block_candidates(items: DataFrame, cap: int | None = DEFAULT_CAP) -> DataFrame:
     """The ``cap`` lowest app ids of each genre block (all of them without a cap)."""
+    if cap is None:
+        return items
     return top_k_per_group(items, ["genre_set"], [F.col("app_id")], cap, rank_col="block_rank")
 
 
@@ -142,10 +141,15 @@ def scored_pairs(
         cands = F.broadcast(cands)
     else:
         # A large genre block would meet in one task: its queries are dealt over salts, and each salt
-        # gets a copy of the block's candidates.
-        queries = queries.withColumn("salt", F.pmod(F.xxhash64("query_id"), F.lit(BLOCK_SALTS)).cast("int"))
-        cands = cands.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_SALTS - 1))))
-    joined = queries.join(cands, ["genre_set"] if small else ["genre_set", "salt"]).where(
+        # gets a copy of the block's candidates. Without a cap those are dealt over slices as well, and
+        # the nearest of each slice are merged.
+        slices = BLOCK_SALTS if cap is None else 1
+        salt = F.pmod(F.xxhash64("query_id"), F.lit(BLOCK_SALTS)).cast("int")
+        part = F.pmod(F.xxhash64("item_id"), F.lit(slices)).cast("int")
+        every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (slices, BLOCK_SALTS)]
+        queries = queries.withColumn("salt", salt).withColumn("slice", every[0])
+        cands = cands.withColumn("slice", part).withColumn("salt", every[1])
+    joined = queries.join(cands, ["genre_set"] if small else ["genre_set", "salt", "slice"]).where(
         F.col("query_id") != F.col("item_id")
     )
     dists = []
@@ -206,6 +210,11 @@ def item_neighbors(spark: SparkSession, source_dir: str, cap: int | None = DEFAU
     return top_neighbors(scored_pairs(build_item_sets(spark, source_dir), cap), k)
 
 
+def item_neighbors_uncapped(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``item_neighbors`` with every game of the same genre set as a candidate, however many there are."""
+    return item_neighbors(spark, source_dir, cap=None)
+
+
 def item_neighbors_small(spark: SparkSession, source_dir: str) -> DataFrame:
     """``item_neighbors`` for small catalogs: description terms count from five games on instead of a hundred."""
     first, *others = feat.DEFAULT_CHANNELS
@@ -244,12 +253,14 @@ def run_neighbor_job(
     json_export_path: str | None = None,
     cap: int | None = DEFAULT_CAP,
     k: int = DEFAULT_K,
+    features_dir: str | None = None,
 ) -> DataFrame:
-    """Whole neighbour job from the raw catalog: write the neighbour table (sorted by query id,
-    so lookups skip row groups) and optionally one JSON list per query item. A full run replaces
-    the whole export, so items that no longer have a list lose their old one."""
-    neighbors = item_neighbors(spark, source_dir, cap, k)
-    files.write_table(neighbors, table_path, sort_by=["query_id", "rank"])
+    """Whole neighbour job from the raw catalog, or from the feature job's output in ``features_dir``:
+    write the neighbour table (sorted by query id, so lookups skip row groups) and optionally one JSON
+    list per query item. A full run replaces the whole export, so items that no longer have a list lose
+    their old one."""
+    sets = stored_item_sets(spark, features_dir) if features_dir else build_item_sets(spark, source_dir)
+    files.write_table(top_neighbors(scored_pairs(sets, cap), k), table_path, sort_by=["query_id", "rank"])
     stored = spark.read.parquet(table_path)
     if json_export_path is not None:
         export_neighbor_lists(stored, json_export_path)

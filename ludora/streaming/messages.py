@@ -90,7 +90,9 @@ def _land_batch(out_dir: str):
     def land(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(POSITION)
         part = f"batch_id={batch_id}"
-        rows.drop("value").write.mode("overwrite").parquet(f"{out_dir}/landed/{part}")
+        record = F.struct(*records.catalog_columns(F.when(F.col("ok"), F.col("value").cast("string"))))
+        full = rows.select("*", record.alias("record")).drop("value")
+        full.write.mode("overwrite").parquet(f"{out_dir}/landed/{part}")
         rows.where(~F.col("ok")).select(*POSITION, "timestamp", "value").write.mode("overwrite").parquet(
             f"{out_dir}/quarantine/{part}"
         )
@@ -116,6 +118,12 @@ def landed_messages(spark: SparkSession, out_dir: str) -> DataFrame:
     return landed.dropDuplicates(POSITION).select(*POSITION, "timestamp", "app_id", "type", "name", "ok")
 
 
+def landed_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The whole catalog record of every decodable landed message, requirements as their raw JSON text."""
+    landed = spark.read.parquet(f"{out_dir}/landed").where("ok").dropDuplicates(POSITION)
+    return landed.select(*POSITION, "timestamp", "app_id", "record.*")
+
+
 def land_catalog_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     out_dir = new_run_folder(spark, "catalog-stream")
     run_landing(spark, landed_topic(source_dir), out_dir)

@@ -26,6 +26,14 @@ def test_vocabulary_cut_ties_by_term(spark):
     assert vocab(spark, rows, 3, 1)[0] == ["d", "a", "b"]
 
 
+def test_many_terms_of_one_count_are_numbered_in_byte_order(spark):
+    terms = sorted({f"{a}{b}" for a in ("", "a", "ab", "abc", "abcd", "é", "日本語", "😀") for b in ("x", "yy", "é", "1")})
+    rows = [(1, [*terms, "often", "often"])]
+    want = ["often", *sorted(terms, key=lambda t: t.encode())]
+    assert vocab(spark, rows, 1000, 1)[0] == want
+    assert vocab(spark, rows, 17, 1)[0] == want[:17]
+
+
 def test_vectorize_first_row(spark):
     rows = [(1, ["x", "x", "x", "y"]), (2, ["y", "z"])]
     _, terms, v, channels = vocab(spark, rows, 10, 1)

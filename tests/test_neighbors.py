@@ -1,5 +1,8 @@
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
+from ludora.plans import features as feat
 from ludora.plans import neighbors as nb
 
 # Term sets of the hand-worked case: item -> (genres, description, about, device).
@@ -43,6 +46,32 @@ def test_cap_applies_before_self_removal(spark):
     assert [i for i, _, _ in got[3]] == [1, 2]
 
 
+def test_block_beyond_the_cap_matches_all_pairs(spark, monkeypatch):
+    items = {i: ({i % 7, 10 + i % 11}, {i}, {i % 5}) for i in range(600)}
+    rows = [(i, f"game {i}", None, ["Action"], *map(sorted, terms)) for i, terms in items.items()]
+    block = spark.createDataFrame(rows, sets(spark).schema)
+    want = {}
+    for q, a in items.items():
+        scored = []
+        for i, b in items.items():
+            d = [1 - len(x & y) / len(x | y) for x, y in zip(a, b, strict=True)]
+            d[2] += nb.DEVICE_PENALTY
+            if i != q:
+                scored.append((round(min(d), 6), i, nb.TEXT_CHANNELS[d.index(min(d))]))
+        want[q] = [(i, d, c) for d, i, c in sorted(scored)[: nb.DEFAULT_K]]
+    assert lists(nb.top_neighbors(nb.scored_pairs(block, cap=None))) == want
+    monkeypatch.setattr(nb, "CANDIDATE_BROADCAST_ROWS", 0)
+    assert lists(nb.top_neighbors(nb.scored_pairs(block, cap=None))) == want
+
+
+def test_stored_features_give_the_same_lists(spark, sf001, tmp_path):
+    channels = (replace(feat.DEFAULT_CHANNELS[0], min_df=nb.SMALL_CATALOG_MIN_DF), *feat.DEFAULT_CHANNELS[1:])
+    feat.run_feature_job(spark, sf001, str(tmp_path / "features"), channels)
+    stored = nb.run_neighbor_job(spark, sf001, str(tmp_path / "lists"), features_dir=str(tmp_path / "features"))
+    want = nb.item_neighbors_small(spark, sf001).collect()
+    assert want and sorted(map(str, stored.collect())) == sorted(map(str, want))
+
+
 def test_laws_at_scale(spark, sf001):
     out = nb.item_neighbors(spark, sf001)
     assert out.where(F.col("query_id") == F.col("item_id")).count() == 0

@@ -37,6 +37,10 @@ def test_landing_survives_restart(spark, sf001, tmp_path):
     )
     assert landed.count() == landed.select(*msg.POSITION).distinct().count()
     assert sorted(landed.collect()) == sorted(batch.select(*landed.columns).collect())
+    whole = merge.message_versions(spark.read.parquet(f"{sf001}/catalog_messages.parquet"), full=True)
+    columns = ["app_id", *msg.POSITION, *merge.RECORD_COLUMNS]
+    stored = msg.landed_records(spark, out).select(columns).collect()
+    assert sorted(map(str, stored)) == sorted(map(str, whole.select(columns).dropDuplicates(msg.POSITION).collect()))
     bad = spark.read.parquet(f"{out}/quarantine").select(*msg.POSITION).distinct().count()
     assert bad == landed.where(~F.col("ok")).count()
 
