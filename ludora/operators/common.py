@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
+from functools import wraps
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Largest number of rows a join side may have to be broadcast; above it the join shuffles and
@@ -12,6 +14,9 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Folders that ``materialize`` has written since the innermost ``without_leftovers`` job began.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple, all columns kept.
@@ -64,10 +69,38 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
     spark = df.sparkSession
     path = new_run_folder(spark, name)
+    if (written := _written.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+def without_leftovers(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store the table that ``job`` returns, then delete those that it materialized on the way.
+
+    For jobs whose intermediate tables are large beside their result. Nothing
+    but the result may be read after the job.
+    """
+
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        from ludora.sources.workspace import remove_run_folder
+
+        folders: list[str] = []
+        outer = _written.set(folders)
+        try:
+            try:
+                result = job(*args, **kwargs)
+            finally:
+                _written.reset(outer)
+            return materialize(result)
+        finally:
+            for folder in folders:
+                remove_run_folder(SparkSession.active(), folder)
+
+    return run
+
+
 def bounded_broadcast(
     df: DataFrame,
     max_rows: int = DEFAULT_BROADCAST_ROWS,
