@@ -18,7 +18,7 @@ from ludora.llm.packing import pack_documents
 from ludora.llm.pieces import tokenizer_folder
 from ludora.llm.repeated_passages import remove_repeated_passages
 from ludora.llm.similar_texts import group_similar_texts
-from ludora.operators.common import materialize
+from ludora.operators.common import materialize, without_leftovers
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,11 +28,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates; rows are numbered, so repeated and missing ids don't matter."""
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = group_similar_texts(rows.select(F.col("_row").alias("doc_id"), "text"))
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    """One document of each group of near-duplicates; ids may repeat or be missing, as rows are known by their hash.
+
+    Should different rows ever have the same hash, one more copy stays and no document is lost.
+    """
+    key = F.xxhash64(*docs.columns)
+    groups = group_similar_texts(docs.select(key.alias("doc_id"), "text")).where("doc_id = component_id")
+    kept = groups.groupBy(F.col("doc_id").alias("_row")).agg(F.count_if(F.col("n_shingles") > 0).alias("_copies"))
+    rows = docs.withColumn("_row", key).join(kept, "_row")
+    repeated = rows.where("_copies > 1").select(docs.columns).distinct()
+    return rows.where("_copies <= 1").select(docs.columns).union(repeated)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,6 +68,7 @@ STAGES = [
 ]
 
 
+@without_leftovers
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to the documents and returns the packed sequences."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")

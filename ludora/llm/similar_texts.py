@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludora.llm.words import Block, blocks, gram_hashes, mix, per_row
-from ludora.operators.common import bounded_broadcast, materialize
+from ludora.operators.common import bounded_broadcast, materialize, without_leftovers
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -223,6 +223,7 @@ def _tree_pairs(members: DataFrame, percent: int, closest: bool) -> DataFrame:
     return sorted_trees.mapInArrow(search, "a bigint, b bigint").distinct()
 
 
+@without_leftovers
 def group_similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
