@@ -17,8 +17,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ludora.functions import text
 from ludora.operators.common import materialize
@@ -161,13 +162,6 @@ def feature_vectors(complete: DataFrame, features: DataFrame, vocabulary: DataFr
     """One row per complete game with one sparse vector per channel (size = vocabulary size)."""
     from pyspark.ml.linalg import VectorUDT
 
-    def sparse_vector(size, indices, values):
-        from pyspark.ml.linalg import SparseVector
-
-        return SparseVector(size, indices or [], values or [])
-
-    # A small per-row helper: Spark SQL has no constructor for ML vectors.
-    to_vector = F.udf(sparse_vector, VectorUDT())
     per_app = features.groupBy("app_id").pivot("channel", CHANNEL_NAMES).agg(
         F.sort_array(F.collect_list(F.struct("term_index", F.col("count").cast("double").alias("value"))))
     )
@@ -177,15 +171,21 @@ def feature_vectors(complete: DataFrame, features: DataFrame, vocabulary: DataFr
         c: vocabulary.where(F.col("channel") == c).select(F.count(F.lit(1)).cast("int")).scalar()
         for c in CHANNEL_NAMES
     }
-    games = games.select("*", *[sizes[c].alias(f"{c}_size") for c in CHANNEL_NAMES])
-    return games.select(
-        "app_id",
-        "name",
-        "header_image",
-        *[
-            to_vector(F.col(f"{c}_size"), F.col(f"{c}.term_index"), F.col(f"{c}.value")).alias(c)
-            for c in CHANNEL_NAMES
-        ],
+
+    def stored_form(channel: str) -> Column:
+        entries = F.coalesce(F.col(channel), F.array())
+        return F.struct(
+            F.lit(0).alias("type"),  # sparse
+            sizes[channel].alias("size"),
+            entries["term_index"].alias("indices"),
+            entries["value"].alias("values"),
+        ).alias(channel)
+
+    # Spark SQL has no constructor for ML vectors, but its JSON reader fills them from their stored form.
+    vectors = StructType([StructField(c, VectorUDT()) for c in CHANNEL_NAMES])
+    text = F.to_json(F.struct(*[stored_form(c) for c in CHANNEL_NAMES]))
+    return games.select("app_id", "name", "header_image", F.from_json(text, vectors).alias("v")).select(
+        "app_id", "name", "header_image", "v.*"
     )
 
 

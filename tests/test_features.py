@@ -39,3 +39,18 @@ def test_vectorize_first_row(spark):
     _, terms, v, channels = vocab(spark, rows, 10, 1)
     feats = feat.lookup_terms(terms, v, channels).where("app_id = 1")
     assert sorted((r.term_index, r["count"]) for r in feats.collect()) == [(0, 3), (1, 1)]
+
+
+def test_vectors_hold_the_counts(spark):
+    from pyspark.ml.linalg import SparseVector
+
+    games = spark.createDataFrame([(1, "a", None), (2, None, "h")], "app_id bigint, name string, header_image string")
+    features = spark.createDataFrame(
+        [(1, "genres", "y", 2, 3), (1, "genres", "x", 0, 1), (1, "about", "z", 0, 2)],
+        "app_id bigint, channel string, term string, term_index int, count int",
+    )
+    vocabulary = spark.createDataFrame([("genres", t) for t in "xwy"] + [("about", "z")], "channel string, term string")
+    first, second = feat.feature_vectors(games, features, vocabulary).orderBy("app_id").collect()
+    assert (first.genres, first.about) == (SparseVector(3, {0: 1.0, 2: 3.0}), SparseVector(1, {0: 2.0}))
+    assert (second.genres, second.description) == (SparseVector(3, {}), SparseVector(0, {}))
+    assert (first.name, second.header_image) == ("a", "h")
