@@ -2,7 +2,10 @@
 
 A tokenizer trained on ordinary text spends few tokens on ordinary text. Text
 that needs many tokens for its length, falls back to single bytes or repeats a
-handful of tokens is seldom prose. Each script has its own accepted bands.
+handful of tokens is seldom prose. How many tokens are usual differs by language
+and how varied they are by length, so a text is held against the quartiles of
+the collection's texts of its own language and length. Each script has wide
+outer bands besides, which also hold where there is little to compare with.
 """
 
 from __future__ import annotations
@@ -14,15 +17,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ludora.llm.pieces import sentence_pieces, tokenizer_folder
 from ludora.llm.words import NEWLINE, WHITE_SPACE, Block, blocks, covered, gram_hashes, mix, per_row
+from ludora.operators.common import materialize
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 REPEAT_SIZE = 3
 SYMBOLS = b"#*$%&|<>"
 
+# Different texts that a language, or one length of it, needs to have bands of its own.
+LEAST_TEXTS = 50
+FENCE = 1.5
+
 # Scripts by the first UTF-8 byte of their letters.
 SCRIPT_LEADS = {
     "latin": [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC3, 0xCB)],
@@ -137,25 +146,65 @@ def measure_block(block: Block, model: str, bands: dict[str, Band]) -> list[np.n
     ]
 
 
+def narrow_bands(measured: DataFrame) -> DataFrame:
+    """``measured`` without the ``kept`` of texts that fit the vocabulary far worse than others of their language.
+
+    Far means more than ``FENCE`` times the distance of the quartiles below the
+    lower one, in characters per token or in entropy. There is no such bound
+    above: a text that fits better than the others is no worse for it. Only
+    texts that pass the base rules set the quartiles, and copies count once.
+    Quartiles are those of texts of like length, or of the whole language where
+    these are few. A text of unknown language has to fit as well as the language
+    with the lowest bound; one of a language with few texts has no such bound.
+    """
+    measures = ["chars_per_token", "token_entropy"]
+    measured = measured.withColumn("length_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))))
+    columns = ["script", "lang", "length_class", "n_tokens", *measures]
+    ordinary = materialize(measured.where("not base_failed and lang is not null").select(columns).distinct())
+
+    def fences(*kind: str) -> DataFrame:
+        # Rounded values are few, so that exact quartiles need little memory.
+        quartiles = [F.percentile(F.round(m, 3), F.array(F.lit(0.25), F.lit(0.75))).alias(m) for m in measures]
+        known = ordinary.groupBy(*kind).agg(F.count("*").alias("n"), *quartiles).where(F.col("n") >= LEAST_TEXTS)
+        return known.select(*kind, *[(F.col(m)[0] - FENCE * (F.col(m)[1] - F.col(m)[0])).alias(m) for m in measures])
+
+    languages = fences("script", "lang")
+    lowest = languages.groupBy("script").agg(*[F.min(m).alias(m) for m in measures]).withColumn("lang", F.lit(""))
+    bounds = {"own": fences("script", "lang", "length_class"), "wide": languages.unionByName(lowest)}
+    measured = measured.withColumn("lang", F.coalesce("lang", F.lit("")))
+    for name, table in bounds.items():
+        keys = [c for c in table.columns if c not in measures]
+        table = table.select(*keys, *[F.col(m).alias(f"{name}_{m}") for m in measures])
+        measured = measured.join(F.broadcast(table), keys, "left")
+    fits = F.lit(True)
+    for m in measures:
+        fits &= F.round(m, 3) >= F.coalesce(f"own_{m}", f"wide_{m}", F.lit(0.0))
+    return measured.withColumn("kept", F.col("kept") & fits)
+
+
 def fertility_rules(docs: DataFrame, model: str, bands: dict[str, Band] = BANDS) -> DataFrame:
-    """Word, line and repetition counts, token measures and a verdict for every row of ``docs`` (doc_id, text).
+    """Word, line and repetition counts, token measures and a verdict for every row of ``docs`` (doc_id, text, lang).
 
     ``model`` is the path of a ``sentencepiece`` model with byte fallback that
     every executor can open. A text fails the base rules with fewer than
     ``MIN_WORDS`` words or with over half of its words in repeated three-word
     runs; ``kept`` also needs the measures to lie in the band of its main
-    script. A null or empty text has no words and fails. Repeated rows and null
-    ids are kept as rows; other columns are ignored.
+    script and in those of its language and length, see ``narrow_bands``.
+    ``lang`` may be null or missing. A null or empty text has no words and fails.
+    Repeated rows and null ids are kept as rows; other columns are ignored.
     """
+    names = [field.split()[0] for field in SCHEMA.split(", ")]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [field.split()[0] for field in SCHEMA.split(", ")]
         for batch in batches:
             for block in blocks(batch.column(1)):
-                ids = batch.column(0).slice(block.first, len(block))
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, measure_block(block, model, bands))], names)
+                part = batch.slice(block.first, len(block))
+                columns = [part.column(0), *map(pa.array, measure_block(block, model, bands)), part.column(2)]
+                yield pa.RecordBatch.from_arrays(columns, [*names, "lang"])
 
-    return docs.select("doc_id", "text").mapInArrow(measure, SCHEMA)
+    language = (F.nullif("lang", F.lit("")) if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
+    measured = docs.select("doc_id", "text", language).mapInArrow(measure, SCHEMA + ", lang string")
+    return narrow_bands(materialize(measured)).select(names)
 
 
 def document_fertility(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -195,6 +195,31 @@ def test_fertility_keeps_prose_and_drops_repetition(spark):
     assert {r.doc_id: r.kept for r in out.collect()} == {1: True, 2: False, 3: False, 4: False}
 
 
+def test_fertility_bands_follow_language_and_length(spark):
+    # Made-up texts: random words of two languages, and junk with enough different words to pass the base rules.
+    words = {
+        "en": "the harbour was quiet when boats came back with little fish and many tired people on board nobody spoke "
+        "about storm yet everyone had seen how quickly light went from western sky later that evening old man told",
+        "de": "der hafen war still als die boote mit wenig fisch und vielen müden menschen zurück kamen niemand sprach "
+        "über den sturm doch jeder hatte gesehen wie schnell das licht vom westlichen himmel verschwand später abend",
+    }
+    rng = random.Random(3)
+    rows = []
+    for lang, known in words.items():
+        for size in (80, 700):
+            rows += [(" ".join(rng.choices(known.split(), k=size)), lang, True) for _ in range(100)]
+            marked = [" ".join(w + rng.choice(["###", "&%", "$*"]) for w in rng.choices(known.split(), k=size)) for _ in range(3)]
+            letters = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=7)) for _ in range(size))]
+            rows += [(text, lang, False) for text in marked + letters]
+    rows += [(rows[0][0], None, True), (rows[-1][0], None, False)]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id bigint, text string, lang string, clean boolean")
+    out = fertility.fertility_rules(table, tokenizer("piece_bpe_32k.model"))
+    assert out.count() == len(rows) and out.where("base_failed").count() == 0
+    kept = {r.doc_id: r.kept for r in out.collect()}
+    assert [i for i, (_, _, clean) in enumerate(rows) if kept[i] and not clean] == []
+    assert np.mean([kept[i] for i, (_, _, clean) in enumerate(rows) if clean]) > 0.97
+
+
 def test_classifiers_on_held_out_rows(spark, data_root):
     source = f"{data_root}/sf0.1"
     docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "lang")
