@@ -24,7 +24,8 @@ from ludora.llm.words import blocks, from_planes, to_planes
 WINDOW = 2048
 END_ID = 1
 SHARD_DOCUMENTS = 2000
-QUERY_TOKENS = 32
+# Tokens that more than one in so many documents of a shard hold have a weight for every document.
+COMMON = 16
 K1, B = 1.2, 0.75
 
 SCHEMA = (
@@ -46,15 +47,22 @@ class TokenIndex:
         idf = np.log1p((len(documents) - held + 0.5) / (held + 0.5))
         norm = K1 * (1 - B + B * sizes / max(1.0, sizes.mean()))
         self.weights = np.repeat(idf, held) * counts * (K1 + 1) / (counts + norm[self.rows])
-        self.idf, self.size = idf, len(documents)
+        self.size = len(documents)
+        common = held * COMMON > self.size
+        self.place = np.where(common, np.cumsum(common) - 1, -1)
+        self.common = np.zeros((int(common.sum()), self.size))
+        place = np.repeat(self.place, held)
+        self.common[place[place >= 0], self.rows[place >= 0]] = self.weights[place >= 0]
 
     def scores(self, query: np.ndarray) -> np.ndarray:
-        """Score of every document against the rarest tokens of ``query``."""
+        """Score of every document against all distinct tokens of ``query``, which the index must know."""
         terms = np.searchsorted(self.tokens, np.unique(query))
-        if len(terms) > QUERY_TOKENS:
-            terms = terms[np.argpartition(-self.idf[terms], QUERY_TOKENS)[:QUERY_TOKENS]]
-        at = np.concatenate([np.arange(self.begin[t], self.end[t]) for t in terms])
-        return np.bincount(self.rows[at], weights=self.weights[at], minlength=self.size)
+        place = self.place[terms]
+        begin, end = self.begin[terms[place < 0]], self.end[terms[place < 0]]
+        cuts = np.cumsum(end - begin)
+        at = np.arange(cuts[-1] if len(cuts) else 0) + np.repeat(end - cuts, end - begin)
+        rare = np.bincount(self.rows[at], weights=self.weights[at], minlength=self.size)
+        return rare + self.common[place[place >= 0]].sum(axis=0)
 
 
 def fill_windows(documents: list[np.ndarray], window: int) -> Iterator[list[tuple[int, int, int]]]:

@@ -170,6 +170,24 @@ def test_packing_holds_every_token_once(docs, nothing):
     assert packing.pack_documents(nothing, tokenizer("word_bpe_49k.json")).count() == 0
 
 
+def test_packing_ranks_by_all_tokens_of_the_seed():
+    rng = np.random.default_rng(2)
+    documents = [np.minimum(rng.zipf(1.3, rng.integers(1, 400)), 3000).astype(np.uint32) for _ in range(80)]
+    counts = [Counter(d.tolist()) for d in documents]
+    held = Counter(t for c in counts for t in c)
+    mean = np.mean([len(d) for d in documents])
+    index = packing.TokenIndex(documents)
+    for seed in documents:
+        want = [
+            sum(
+                np.log1p((80 - held[t] + 0.5) / (held[t] + 0.5)) * c[t] * 2.2 / (c[t] + 1.2 * (0.25 + 0.75 * len(d) / mean))
+                for t in set(seed.tolist()) & set(c)
+            )
+            for d, c in zip(documents, counts, strict=True)
+        ]
+        assert np.allclose(index.scores(seed), want)
+
+
 def test_chat_round_trip(spark):
     turns = [
         (1, 0, "user", "<|end|>\n<|turn|>assistant<|says|>x\\"), (1, 1, "assistant", "\\<|a"), (1, 2, None, None),
