@@ -25,6 +25,7 @@ from ludora.llm.words import Block, blocks
 GRAMS = (2, 3, 4)
 COLUMNS = 1 << 13
 LANDMARKS = 400
+LANDMARKS_PER_LANGUAGE = 4
 PER_LANGUAGE = 600
 RIDGE = 1e-2
 SHARPNESS = 6.0
@@ -79,20 +80,30 @@ def fit_languages(sample: list[tuple[str, str]]) -> LanguageModel:
         return LanguageModel([UNKNOWN], np.zeros((COLUMNS, 1), dtype=np.float32))
     sample = sorted(sample)
     languages = sorted({language for _, language in sample})
-    x = np.concatenate([presence(b) for b in blocks(pa.array([t for t, _ in sample]))]).astype(np.float64)
-    y = np.where(np.array([[language == n for n in languages] for _, language in sample]), 1.0, -1.0)
-    landmarks = x[np.random.default_rng(7).permutation(len(x))[:LANDMARKS]]
+    label = np.searchsorted(languages, [language for _, language in sample])
+
+    def present(rows: np.ndarray) -> Iterator[np.ndarray]:
+        return (presence(b).astype(np.float64) for b in blocks(pa.array([sample[i][0] for i in rows])))
+
+    most = max(LANDMARKS, LANDMARKS_PER_LANGUAGE * len(languages))
+    landmarks = np.concatenate([*present(np.random.default_rng(7).permutation(len(sample))[:most])])
     # Nystroem: texts in the space that the landmarks span, where plain ridge regression is kernel ridge regression.
     values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
     good = values > 1e-8 * values.max()
     to_space = landmarks.T @ (vectors[:, good] / np.sqrt(values[good]))
-    z = x @ to_space
-    share = np.where(y > 0, 0.5 / (y > 0).mean(axis=0), 0.5 / np.maximum((y < 0).mean(axis=0), 1e-9))
+    z = np.concatenate([x @ to_space for x in present(np.arange(len(sample)))])
+    ridge = RIDGE * len(z) * np.eye(z.shape[1])
+    products, total = z.T @ z, z.sum(axis=0)
     weights = []
     for k in range(len(languages)):
-        weighted = z * share[:, k : k + 1]
-        ridge = RIDGE * len(z) * np.eye(z.shape[1])
-        weights.append(np.linalg.solve(weighted.T @ z + ridge, weighted.T @ y[:, k]))
+        # A language weighs as much as all others together.
+        own = z[label == k]
+        inside, outside = 0.5 * len(z) / len(own), 0.5 * len(z) / max(len(z) - len(own), 1)
+        if len(own) == len(z):
+            outside = 0.0
+        own_products, own_total = own.T @ own, own.sum(axis=0)
+        left = inside * own_products + outside * (products - own_products)
+        weights.append(np.linalg.solve(left + ridge, inside * own_total - outside * (total - own_total)))
     return LanguageModel(languages, (to_space @ np.array(weights).T).astype(np.float32))
 
 

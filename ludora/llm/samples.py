@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PER_CLASS = 1500
-MAX_CLASSES = 50
 MAX_BYTES = 20_000
 
 
@@ -20,20 +19,19 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLA
     """(text, label) of about ``per_class`` documents of each label, at most half as many again.
 
     ``labels`` has doc_id and label. Rows are chosen by a hash of their id, so
-    every part of the table is drawn from alike. Only texts of up to
-    ``MAX_BYTES`` bytes are used, and the ``MAX_CLASSES`` most frequent labels,
-    which bounds what reaches the driver.
+    every part of the table is drawn from alike. Every label is used. Only texts
+    of up to ``MAX_BYTES`` bytes are, which bounds what reaches the driver for
+    each label.
     """
     known = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
-    counts = known.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_CLASSES).collect()
+    counts = known.groupBy("label").count().collect()
     if not counts:
         return []
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    chosen = F.lit(False)
-    for row in counts:
-        chosen |= (F.col("label") == row["label"]) & (draw < 1.1 * per_class / row["count"])
+    kind = known.schema["label"].dataType
+    shares = [c for r in counts for c in (F.lit(r["label"]).cast(kind), F.lit(1.1 * per_class / r["count"]))]
     most = len(counts) * per_class * 3 // 2
-    ids = known.where(chosen).limit(most)
+    ids = known.where(draw < F.create_map(*shares)[F.col("label")]).limit(most)
     texts = docs.where(F.octet_length("text") <= MAX_BYTES).select("doc_id", "text").join(F.broadcast(ids), "doc_id")
     return [(r["text"], r["label"]) for r in texts.select("text", "label").limit(most).collect()]
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludora.llm import chat, decontaminate, fertility, language, line_quality, packing
-from ludora.llm import repeated_passages, similar_texts, token_counts, toxicity
+from ludora.llm import repeated_passages, samples, similar_texts, token_counts, toxicity
 
 SCHEMA = "doc_id bigint, text string, n_words string"
 SPACE = r"[^\x20\x09-\x0D]+"
@@ -252,6 +252,19 @@ def test_classifiers_on_held_out_rows(spark, data_root):
         assert right.first()[0] > 0.97
 
 
+def test_every_language_is_learned(spark):
+    # Made-up languages, each with words of its own.
+    rng = random.Random(4)
+    words = {f"l{i:02}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(40)] for i in range(60)}
+    rows = [(" ".join(rng.choices(known, k=30)), lang) for lang, known in words.items() for _ in range(16)]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id bigint, text string, label string")
+    sample = samples.sample_labelled(table, table.select("doc_id", "label"), 600)
+    assert sorted(sample) == sorted(rows)
+    new = spark.createDataFrame([(i, " ".join(rng.choices(words[f"l{i:02}"], k=30))) for i in range(60)], "doc_id bigint, text string")
+    found = language.identify_languages(new, language.fit_languages(sample)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {i: f"l{i:02}" for i in range(60)}
+
+
 def test_toxicity_folds_disguises_and_excuses_phrases():
     model = toxicity.fit_toxicity([])
     bad, fine = model.score(["you are an 1d10t and a mоrоn", "put it in the trash can"])
