@@ -33,6 +33,7 @@ BANDS, ROWS = 40, 4
 STARS = 2
 LEAF = 16
 SLICE = 2048
+MOST_COUNT = 65535
 _KEPT_BYTES = 6
 
 _MULTIPLIERS = np.random.default_rng(97).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
@@ -76,7 +77,7 @@ def _signatures(block: Block, size: int) -> list[pa.Array]:
             lowest = np.minimum.reduceat(hashes * m, begin)
             bands[full, i // ROWS] = mix(bands[full, i // ROWS] + lowest + np.uint64(i))
     counts = np.bincount(rows * GROUPS + (hashes % np.uint64(GROUPS)).astype(np.int64), minlength=len(block) * GROUPS)
-    points = np.minimum(counts, 65535).astype("<u2").reshape(len(block), GROUPS)
+    points = np.minimum(counts, MOST_COUNT).astype("<u2").reshape(len(block), GROUPS)
     low = np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - _KEPT_BYTES :])
     cuts = np.concatenate(([0], np.cumsum(n)))
     flat = pa.array(bands.view(np.int64).ravel())
@@ -102,9 +103,13 @@ def needed_overlap(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
 
 
 class CountTree:
-    """An R-tree of group counts: boxes of points, each known by its largest counts and its smallest set."""
+    """An R-tree of group counts: boxes of points, each known by its largest counts and its smallest set.
+
+    A count of ``MOST_COUNT`` stands for that many or more, and bounds nothing.
+    """
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray):
+        points = np.where(points >= MOST_COUNT, np.iinfo(np.int32).max, points)
         self.order = np.lexsort((points[:, 0], sizes))
         self.points, self.sizes = points[self.order], sizes[self.order]
         self.begin = np.arange(0, len(sizes), LEAF)

@@ -91,6 +91,15 @@ def test_count_tree_finds_every_pair_within_the_bound():
     assert {x: over[min(x, y), max(x, y)] for x, y in closest} == most
 
 
+def test_count_tree_passes_on_pairs_with_counts_at_the_limit():
+    # Two sets of 200,010 and an unrelated small one; the stored counts of the large ones end at the limit.
+    points = np.array([[65535, 10], [65535, 10], [3, 4]], dtype=np.int32)
+    tree = similar_texts.CountTree(points, np.array([200_010, 200_010, 7]))
+    found = [{*x.tolist(), *y.tolist()} for x, y, _ in tree.pairs(80, np.arange(3)) if len(x)]
+    assert {0, 1} <= set().union(*found)
+    assert {0, 1} <= set(tree.closest(80, np.arange(3))[0].tolist())
+
+
 def test_repeated_passages_match_a_plain_count(docs, nothing):
     rows = docs.collect()
     words = {id(r): re.findall(SPACE, r.text or "") for r in rows}
