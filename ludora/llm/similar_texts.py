@@ -17,13 +17,14 @@ isn't expanded into its pairs. Large trees are built in slices.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ludora.llm.words import Block, blocks, gram_hashes, mix, per_row
+from ludora.llm.words import Block, arrow_batches_of, blocks, gram_hashes, mix, per_row
 from ludora.operators.common import bounded_broadcast, materialize, without_leftovers
 
 SHINGLE_WORDS = 5
@@ -35,6 +36,8 @@ LEAF = 16
 SLICE = 2048
 MOST_COUNT = 65535
 _KEPT_BYTES = 6
+# Rows carry whole shingle sets, and several tasks of an executor exchange them with Python at once.
+ARROW_BATCH = "8m"
 
 _MULTIPLIERS = np.random.default_rng(97).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
@@ -202,7 +205,7 @@ def _tree_pairs(members: DataFrame, percent: int, closest: bool) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
-        for batch in (*batches, None):
+        for batch in chain(batches, [None]):
             table = pa.Table.from_batches([b for b in (rest, batch) if b is not None]) if batch or rest else None
             if table is None or not table.num_rows:
                 continue
@@ -228,7 +231,6 @@ def _tree_pairs(members: DataFrame, percent: int, closest: bool) -> DataFrame:
     return sorted_trees.mapInArrow(search, "a bigint, b bigint").distinct()
 
 
-@without_leftovers
 def group_similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -238,7 +240,12 @@ def group_similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int
     have none and stay alone. Repeated rows are copies of each other; rows
     without id take part and get their group's id. Other columns are ignored.
     """
+    with arrow_batches_of(docs.sparkSession, ARROW_BATCH):
+        return _groups(docs, size, percent)
+
 
+@without_leftovers
+def _groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "n_shingles", "set_key", "bands", "counts", "shingles"]
         for batch in batches:

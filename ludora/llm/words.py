@@ -9,11 +9,13 @@ costs one subtraction, and equal spans have equal hashes wherever they lie.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1 << 20
 _SEGMENT = 1 << 17
@@ -129,6 +131,18 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
         first = last
 
 
+@contextmanager
+def arrow_batches_of(spark: SparkSession, size: str) -> Iterator[None]:
+    """Jobs that run meanwhile exchange batches of at most this size with Python, which bounds buffers on both sides."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def gram_hashes(hashes: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and hash of every run of ``size`` consecutive words within one text."""
     if len(hashes) < size:
