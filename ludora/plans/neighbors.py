@@ -105,6 +105,29 @@ def _distance(channel: str, q: Column, c: Column) -> Column:
     return d + F.lit(DEVICE_PENALTY) if channel == "device" else d
 
 
+def block_pairs(queries: DataFrame, cands: DataFrame, row_bytes: Column, slices: int) -> DataFrame:
+    """``queries`` (query_id, genre_set, ...) with each other candidate (item_id, genre_set, ...) of their genre set."""
+    cands, small = broadcast_check(cands, CANDIDATE_BROADCAST_ROWS, CANDIDATE_BROADCAST_BYTES, row_bytes)
+    if small:
+        # Work grows with the pairs (up to `cap` per query row), not with the input bytes, so the query
+        # side is spread by id over the configured partitions; the per-query top-k then needs no shuffle.
+        partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        queries = queries.repartition(partitions, "query_id")
+        cands = F.broadcast(cands)
+    else:
+        # A large genre block would meet in one task: its queries are dealt over salts, and each salt
+        # gets a copy of the block's candidates. Without a cap those are dealt over slices as well, and
+        # the nearest of each slice are merged.
+        salt = F.pmod(F.xxhash64("query_id"), F.lit(BLOCK_SALTS)).cast("int")
+        part = F.pmod(F.xxhash64("item_id"), F.lit(slices)).cast("int")
+        every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (slices, BLOCK_SALTS)]
+        queries = queries.withColumn("salt", salt).withColumn("slice", every[0])
+        cands = cands.withColumn("slice", part).withColumn("salt", every[1])
+    return queries.join(cands, ["genre_set"] if small else ["genre_set", "salt", "slice"]).where(
+        F.col("query_id") != F.col("item_id")
+    )
+
+
 def scored_pairs(
     sets: DataFrame,
     cap: int | None = DEFAULT_CAP,
@@ -132,26 +155,7 @@ def scored_pairs(
     row_bytes = F.lit(64) + F.coalesce(F.length("name"), F.lit(0)) + F.coalesce(F.length("header_image"), F.lit(0))
     for c in carried:
         row_bytes = row_bytes + F.size(F.col(f"c_{c}")) * F.lit(8 if c.startswith("sig_") else 4)
-    cands, small = broadcast_check(cands, CANDIDATE_BROADCAST_ROWS, CANDIDATE_BROADCAST_BYTES, row_bytes)
-    if small:
-        # Work grows with the pairs (up to `cap` per query row), not with the input bytes, so the query
-        # side is spread by id over the configured partitions; the per-query top-k then needs no shuffle.
-        partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        queries = queries.repartition(partitions, "query_id")
-        cands = F.broadcast(cands)
-    else:
-        # A large genre block would meet in one task: its queries are dealt over salts, and each salt
-        # gets a copy of the block's candidates. Without a cap those are dealt over slices as well, and
-        # the nearest of each slice are merged.
-        slices = BLOCK_SALTS if cap is None else 1
-        salt = F.pmod(F.xxhash64("query_id"), F.lit(BLOCK_SALTS)).cast("int")
-        part = F.pmod(F.xxhash64("item_id"), F.lit(slices)).cast("int")
-        every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (slices, BLOCK_SALTS)]
-        queries = queries.withColumn("salt", salt).withColumn("slice", every[0])
-        cands = cands.withColumn("slice", part).withColumn("salt", every[1])
-    joined = queries.join(cands, ["genre_set"] if small else ["genre_set", "salt", "slice"]).where(
-        F.col("query_id") != F.col("item_id")
-    )
+    joined = block_pairs(queries, cands, row_bytes, BLOCK_SALTS if cap is None else 1)
     dists = []
     for c in TEXT_CHANNELS:
         q, i = F.col(f"q_{c}"), F.col(f"c_{c}")
@@ -162,6 +166,17 @@ def scored_pairs(
     return joined.select("query_id", "item_id", "name", "header_image", *dists)
 
 
+def score_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Columns as ``scored_pairs`` has them, for given (query_id, item_id) only."""
+    queries = sets.select(F.col("app_id").alias("query_id"), *[F.col(c).alias(f"q_{c}") for c in TEXT_CHANNELS])
+    items = sets.select(
+        F.col("app_id").alias("item_id"), "name", "header_image", *[F.col(c).alias(f"c_{c}") for c in TEXT_CHANNELS]
+    )
+    distances = [_distance(c, F.col(f"q_{c}"), F.col(f"c_{c}")).alias(f"d_{c}") for c in TEXT_CHANNELS]
+    joined = pairs.join(queries, "query_id").join(items, "item_id")
+    return joined.select("query_id", "item_id", "name", "header_image", *distances)
+
+
 def channel_rows(scored: DataFrame) -> DataFrame:
     """(query_id, item_id, channel, distance): one row per channel with a distance."""
     stacked = F.array(
