@@ -7,20 +7,27 @@ string ``"1"`` is not mistaken for the number 1.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGRAL_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
+def accept_repeated_keys(df: DataFrame) -> None:
+    """Let the session's JSON parser keep the last of several members with one name, as JSON readers do."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse(text: Column) -> Column:
     """The text as one JSON value, or null.
 
     The parser ignores whatever follows a complete value, so the text is read as
-    the first of two array elements: anything after it breaks the array or adds to it.
+    the first of two array elements. The second is a hash of the text: anything
+    after the value breaks the array or isn't followed by that hash.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    whole = at(framed, "$[1]").isNotNull() & at(framed, "$[2]").isNull()
+    check = F.xxhash64(text).cast("string")
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), check, F.lit('"]')))
+    whole = (F.try_variant_get(framed, "$[1]", "string") == check) & at(framed, "$[2]").isNull()
     return F.when(whole, at(framed, "$[0]"))
 
 

@@ -75,6 +75,70 @@ def _raw_field_udf():
     return F.pandas_udf(extract, _RAW_SCHEMA)
 
 
+def _exact_text_udf():
+    import pandas as pd
+
+    def members(text, scan):
+        """(key or None, raw value text) of each member of a JSON object or element of an array."""
+        i, keyed = 1, text[0] == "{"
+        while True:
+            while text[i] in " \t\n\r,":
+                i += 1
+            if text[i] in "]}":
+                return
+            key = None
+            if keyed:
+                key, i = scan(text, i)
+                while text[i] in " \t\n\r:":
+                    i += 1
+            _, end = scan(text, i)
+            yield key, text[i:end]
+            i = end
+
+    def fitted(raw, kind, scan):
+        """The value as the declared type takes it: other types become their own text where text is declared, else null."""
+        if kind == "string":
+            return scan(raw, 0)[0] if raw[0] == '"' else None if raw == "null" else raw
+        if isinstance(kind, dict):
+            if raw[0] != "{":
+                return None
+            found = dict(members(raw, scan))
+            return {name: fitted(found[name], k, scan) for name, k in kind.items() if name in found}
+        if isinstance(kind, list):
+            return [fitted(value, kind[0], scan) for _, value in members(raw, scan)] if raw[0] == "[" else None
+        value = scan(raw, 0)[0] if raw[0] not in '"[{' else None
+        return value if type(value) is kind and (kind is bool or abs(value) < 1 << 63) else None
+
+    def described(kind):
+        if isinstance(kind, T.StructType):
+            return {f.name: described(f.dataType) for f in kind.fields}
+        if isinstance(kind, T.ArrayType):
+            return [described(kind.elementType)]
+        return {T.StringType: "string", T.LongType: int, T.BooleanType: bool}[type(kind)]
+
+    record = described(RECORD_JSON_SCHEMA)
+
+    def exact(texts):
+        import json
+
+        scan = json.JSONDecoder().raw_decode
+        return pd.Series([None if t is None else json.dumps(fitted(t.strip(" \t\n\r"), record, scan)) for t in texts])
+
+    exact.__annotations__ = {"texts": pd.Series, "return": pd.Series}
+    return F.pandas_udf(exact, "string")
+
+
+def exact_columns(text: Column) -> list[Column]:
+    """The catalog record columns of valid record text, every field as written.
+
+    Where text is declared, a JSON string gives its text and any other value its
+    own JSON text, spacing included, inside arrays and structs as well. Values
+    of another type than declared are null.
+    """
+    record = F.from_json(_exact_text_udf()(text), RECORD_JSON_SCHEMA)
+    return [record[field.name].alias(field.name) for field in CATALOG_RECORD_FIELDS]
+
+
 def raw_fields(text: Column, path: Column | None = None) -> Column:
     """Struct of the raw JSON text of object- or array-valued requirement/platform fields of the
     record at ``path`` (an array of member names) inside ``text``, or of ``text`` itself."""

@@ -49,6 +49,7 @@ def _reason(endpoint: Column, status: Column, parsed: Column, target: Column) ->
 def classify(responses: DataFrame) -> DataFrame:
     """Considered replies with ``usable``, ``reason`` (null when usable) and ``first_usable``
     (the request's first usable considered attempt, null if none)."""
+    js.accept_repeated_keys(responses)
     # Copies (equal request and attempt) share their status, so the rate-limit filter goes first and
     # reaches the scan. One shuffle by request id then serves the copy removal and the per-request
     # window: the bodies, the widest column, cross the network once.

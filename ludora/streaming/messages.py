@@ -71,6 +71,7 @@ def read_messages(spark: SparkSession, source: MessageSource) -> DataFrame:
 
 def decode(messages: DataFrame) -> DataFrame:
     """Position, timestamp and the decoded app id, type and name, with an ``ok`` flag."""
+    js.accept_repeated_keys(messages)
     text = F.col("value").cast("string")
     valid_text = F.when(F.is_valid_utf8(text), text)
     v = js.parse(valid_text)
@@ -88,14 +89,14 @@ def decode(messages: DataFrame) -> DataFrame:
 
 def _land_batch(out_dir: str):
     def land(batch: DataFrame, batch_id: int) -> None:
+        # One write decodes the batch once; undecodable values keep their bytes and are told apart by ``ok``.
         rows = batch.dropDuplicates(POSITION)
-        part = f"batch_id={batch_id}"
-        record = F.struct(*records.catalog_columns(F.when(F.col("ok"), F.col("value").cast("string"))))
-        full = rows.select("*", record.alias("record")).drop("value")
-        full.write.mode("overwrite").parquet(f"{out_dir}/landed/{part}")
-        rows.where(~F.col("ok")).select(*POSITION, "timestamp", "value").write.mode("overwrite").parquet(
-            f"{out_dir}/quarantine/{part}"
+        record = F.struct(*records.exact_columns(F.when(F.col("ok"), F.col("value").cast("string"))))
+        landed = rows.select(
+            *POSITION, "timestamp", "app_id", "type", "name", F.when(F.col("ok"), record).alias("record"),
+            F.when(~F.col("ok"), F.col("value")).alias("value"), "ok",
         )
+        landed.write.mode("overwrite").parquet(f"{out_dir}/landed/batch_id={batch_id}")
 
     return land
 
@@ -118,8 +119,14 @@ def landed_messages(spark: SparkSession, out_dir: str) -> DataFrame:
     return landed.dropDuplicates(POSITION).select(*POSITION, "timestamp", "app_id", "type", "name", "ok")
 
 
+def quarantined_messages(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Position, timestamp and bytes of the landed messages that can't be decoded."""
+    landed = spark.read.parquet(f"{out_dir}/landed").where("not ok").dropDuplicates(POSITION)
+    return landed.select(*POSITION, "timestamp", "value")
+
+
 def landed_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The whole catalog record of every decodable landed message, requirements as their raw JSON text."""
+    """The whole catalog record of every decodable landed message, each field as written."""
     landed = spark.read.parquet(f"{out_dir}/landed").where("ok").dropDuplicates(POSITION)
     return landed.select(*POSITION, "timestamp", "app_id", "record.*")
 
@@ -130,6 +137,12 @@ def land_catalog_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return landed_messages(spark, out_dir)
 
 
+def land_full_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    out_dir = new_run_folder(spark, "full-records")
+    run_landing(spark, landed_topic(source_dir), out_dir)
+    return landed_records(spark, out_dir)
+
+
 # ---------------------------------------------------------------- description
 
 

@@ -1,5 +1,8 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from ludora.functions import json as js
 from ludora.operators import replies
 
 T0 = dt.datetime(2019, 1, 1)
@@ -43,3 +46,15 @@ def test_reply_cases(spark):
         ("r5", 1, "wrong_key"),
         ("r5", 2, "wrong_key"),
     ]
+
+
+def test_one_whole_json_value(spark):
+    # Made-up texts: repeated keys are valid, text after a value isn't, whatever it imitates.
+    cases = {
+        '{"a":1,"a":2}': '{"a":2}', ' {"a":1} ': '{"a":1}', "5": "5", '{"a":1},0]junk': None, '{"a":1}x': None,
+        '1,"1"]': None, '{"a":1': None, "": None, '"a': None, "[1],[2]": None,
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    js.accept_repeated_keys(df)
+    found = {r.t: r.v for r in df.select("t", js.parse(F.col("t")).cast("string").alias("v")).collect()}
+    assert found == cases

@@ -41,8 +41,9 @@ def test_landing_survives_restart(spark, sf001, tmp_path):
     columns = ["app_id", *msg.POSITION, *merge.RECORD_COLUMNS]
     stored = msg.landed_records(spark, out).select(columns).collect()
     assert sorted(map(str, stored)) == sorted(map(str, whole.select(columns).dropDuplicates(msg.POSITION).collect()))
-    bad = spark.read.parquet(f"{out}/quarantine").select(*msg.POSITION).distinct().count()
-    assert bad == landed.where(~F.col("ok")).count()
+    bad = msg.quarantined_messages(spark, out)
+    assert bad.where("value is not null").count() > 0
+    assert bad.count() == landed.where(~F.col("ok")).count()
 
 
 def test_decode_flags_undecodable_values(spark):
@@ -144,3 +145,22 @@ def test_subscription_by_topic_list_and_pattern(spark, sf001, tmp_path):
         if i == 0:
             assert landed.count() == want
         assert landed.where(F.col("topic") == topic).count() == want
+
+
+def test_every_field_as_written(spark):
+    # Made-up records with spacing, escapes, numbers where text is declared and values of the wrong type.
+    text = (
+        '{"appid": 7, "name": 1.50, "type": "caf\\u00e9\\n", "platforms": {"a" : [1, 2e3]}, "required_age": 18, '
+        '"genres": [{"id": 1.0, "description": "A"}, {"id": "2"}, 5, null], "categories": [{"id": "2"}, {"id": 3, "x": 1}], '
+        '"developers": ["a", {"b": 1}, null, ""], "publishers": "p", "release_date": {"coming_soon": 0, "date": true}, '
+        '"mac_requirements": [], "header_image": null, "name": "last"}'
+    )
+    df = spark.createDataFrame([(text,), (None,)], "v string").select(*records.exact_columns(F.col("v")))
+    row, nothing = df.collect()
+    assert set(nothing) == {None}
+    assert (row.type, row.name, row.required_age, row.header_image) == ("café\n", "last", "18", None)
+    assert (row.platforms, row.mac_requirements, row.publishers) == ('{"a" : [1, 2e3]}', "[]", None)
+    assert [g and tuple(g) for g in row.genres] == [("1.0", "A"), ("2", None), None, None]
+    assert [tuple(c) for c in row.categories] == [(None, None), (3, None)]
+    assert row.developers == ["a", '{"b": 1}', None, ""]
+    assert tuple(row.release_date) == (None, "true")
