@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # adaptive execution splits skewed partitions.
 DEFAULT_BROADCAST_ROWS = 200_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Rows of one join key that a task should meet at most.
+HOT_KEY_ROWS = 100_000
 
 # Folders that ``materialize`` has written since the innermost ``without_leftovers`` job began.
 _written: ContextVar[list[str] | None] = ContextVar("written", default=None)
@@ -101,6 +103,20 @@ def without_leftovers(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]
     return run
 
 
+def join_hot_keys(many: DataFrame, few: DataFrame, key: str, deal_by: str, part_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Inner join on ``key`` in which no task gets a key's rows of ``many`` beyond about ``part_rows``.
+
+    Only keys with more rows than that are split: their rows of ``many`` are
+    dealt by a hash of ``deal_by``, and their rows of ``few`` go to every part.
+    """
+    parts = (1 + F.floor(F.count(F.lit(1)) / part_rows)).cast("int").alias("_parts")
+    hot = bounded_broadcast(many.groupBy(key).agg(parts).where("_parts > 1"))
+    count = F.coalesce("_parts", F.lit(1))
+    dealt = many.join(hot, key, "left").withColumn("_part", F.pmod(F.xxhash64(deal_by), count).cast("int"))
+    copied = few.join(hot, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.drop("_parts").join(copied.drop("_parts"), [key, "_part"]).drop("_part")
+
+
 def bounded_broadcast(
     df: DataFrame,
     max_rows: int = DEFAULT_BROADCAST_ROWS,

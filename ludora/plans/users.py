@@ -15,7 +15,8 @@ from ludora.functions import display
 from ludora.functions import json as js
 from ludora.functions.text import match_form
 from ludora.operators import replies
-from ludora.operators.common import bounded_broadcast, latest_per_key, materialize, top_k_per_group
+from ludora.operators.common import DEFAULT_BROADCAST_ROWS, bounded_broadcast, broadcast_check, join_hot_keys
+from ludora.operators.common import latest_per_key, materialize, top_k_per_group
 from ludora.plans import catalog as cat
 from ludora.plans import ingest
 from ludora.plans import neighbors as nb
@@ -25,6 +26,7 @@ from ludora.sources.tables import read_table
 SEEDS = 5
 FIRST_QUOTA = 11
 RECENT_CAP = 100
+PROFILE_ENDPOINTS = ["owned", "recent", "friends", "resolve"]
 
 
 # ---------------------------------------------------------------- unwrapping profile replies
@@ -140,8 +142,12 @@ def vanity_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return named.join(shared, "match_form").select("match_form", "user_id", "vanity_name", "users")
 
 
+def profile_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "api_responses").where(F.col("endpoint").isin(PROFILE_ENDPOINTS))
+
+
 def ingest_user_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    resp = read_table(spark, source_dir, "api_responses")
+    resp = profile_responses(spark, source_dir)
     valid = replies.first_valid(replies.classify(resp))
     users = (
         resp.where(F.col("endpoint").isin("owned", "recent", "friends"))
@@ -186,17 +192,14 @@ def ingest_user_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_ingest_user_profiles(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """Write ownership, recent play, friend edges, resolved users and rejects; return the report."""
-    resp = read_table(spark, source_dir, "api_responses")
+    resp = profile_responses(spark, source_dir)
     classified = replies.classify(resp)
     valid = replies.first_valid(classified)
     files.write_table(owned_rows(valid).drop("fetched_at"), f"{out_dir}/ownership", sort_by=["user_id"])
     files.write_table(recent_rows(valid), f"{out_dir}/recent_play", sort_by=["user_id"])
     files.write_table(friend_rows(valid), f"{out_dir}/friends", sort_by=["user_id"])
     files.write_table(resolved_users(valid), f"{out_dir}/users")
-    profile_endpoints = ["owned", "recent", "friends", "resolve"]
-    files.write_table(
-        replies.rejects(classified).where(F.col("endpoint").isin(profile_endpoints)), f"{out_dir}/rejects"
-    )
+    files.write_table(replies.rejects(classified), f"{out_dir}/rejects")
     return ingest_user_profiles(spark, source_dir)
 
 
@@ -232,7 +235,7 @@ def latest_recent(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def seeds(library: DataFrame, n: int = SEEDS) -> DataFrame:
     ranked = top_k_per_group(
-        library, ["user_id"], [F.desc("playtime"), F.asc("position")], n, rank_col="seed_rank"
+        library, ["user_id"], [F.desc("playtime"), F.asc("position"), F.asc("app_id")], n, rank_col="seed_rank"
     )
     return ranked.select(
         "user_id", F.col("seed_rank").cast("int"), F.col("app_id").alias("seed_id"), "playtime"
@@ -248,17 +251,23 @@ def recommend(
     neighbors: DataFrame,
     base_url: str = display.DEFAULT_STORE_URL,
     first_quota: int = FIRST_QUOTA,
+    max_list_rows: int = DEFAULT_BROADCAST_ROWS,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Neighbours of each seed, ``first_quota + 1 - seed_rank`` of them (11, 10, 9, 8, 7).
 
-    The neighbour table is bounded by 20 rows per catalog game; it is broadcast
-    when a count proves it small, so a seed shared by millions of users never
-    concentrates in one task.
+    The neighbour table is broadcast when a count proves it small. Beyond that
+    both sides are shuffled, and seeds that very many users share are split, so
+    that none of them fills a task. ``carried`` names further columns of the
+    lists to keep.
     """
     lists = neighbors.where(F.col("rank") <= first_quota).select(
-        F.col("query_id").alias("seed_id"), "rank", "item_id", "name", "header_image"
+        F.col("query_id").alias("seed_id"), "rank", "item_id", "name", "header_image", *carried
     )
-    joined = user_seeds.join(bounded_broadcast(lists), "seed_id").where(
+    lists, small = broadcast_check(lists, max_list_rows)
+    joined = (
+        user_seeds.join(F.broadcast(lists), "seed_id") if small else join_hot_keys(user_seeds, lists, "seed_id", "user_id")
+    ).where(
         F.col("rank") <= F.lit(first_quota + 1) - F.col("seed_rank")
     )
     return joined.select(
@@ -270,6 +279,7 @@ def recommend(
         "name",
         "header_image",
         display.item_url(F.col("item_id"), base_url).alias("url"),
+        *carried,
     )
 
 
@@ -310,6 +320,26 @@ def recommend_by_name(
     )
 
 
+def recommendation_hits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often the recommendations of each seed rank and text channel name games that the user owns and plays.
+
+    A seed recommended by another seed says nothing, so such rows are left out.
+    """
+    library = materialize(latest_libraries(spark, source_dir), "libraries")
+    user_seeds = materialize(seeds(library), "seeds")
+    recommended = recommend(user_seeds, nb.item_neighbors(spark, source_dir), carried=("channel",))
+    own_seeds = user_seeds.select("user_id", F.col("seed_id").alias("item_id"))
+    owned = library.select("user_id", F.col("app_id").alias("item_id"), F.lit(1).alias("has"), "playtime")
+    judged = recommended.join(own_seeds, ["user_id", "item_id"], "left_anti").join(owned, ["user_id", "item_id"], "left")
+    counts = judged.groupBy("seed_rank", "channel").agg(
+        F.count(F.lit(1)).alias("recommended"),
+        F.countDistinct("user_id").alias("users"),
+        F.count("has").alias("owned"),
+        F.count_if(F.col("playtime") > 0).alias("played"),
+    )
+    return counts.withColumn("owned_share", F.col("owned") / F.col("recommended"))
+
+
 def seeds_without_lists(spark: SparkSession, source_dir: str) -> DataFrame:
     user_seeds = top_played_seeds(spark, source_dir)
     stored = materialize(nb.item_neighbors(spark, source_dir), "neighbors")
@@ -378,6 +408,28 @@ def game_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def newest_fetches(landed: DataFrame, crawled: DataFrame, crawl_fetch: DataFrame) -> DataFrame:
+    """Each user's rows of the newer fetch, landed or crawled; ties keep the landed one.
+
+    Both have user_id and source; ``crawl_fetch`` (user_id, crawl_at) also names
+    users whose reply showed no games, which then have no rows.
+    """
+    landed_fetch = landed.groupBy("user_id").agg(F.max("fetched_at").alias("landed_at"))
+    fetches = crawl_fetch.join(landed_fetch, "user_id", "full_outer")
+    newer = F.col("landed_at").isNull() | (F.col("crawl_at") > F.col("landed_at"))
+    winner = fetches.select("user_id", F.when(newer, "crawl").otherwise("landed").alias("source"))
+    return landed.unionByName(crawled, allowMissingColumns=True).join(winner, ["user_id", "source"], "left_semi")
+
+
+def merged_recent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(user_id, app_id): the games in each user's newest list of recent play, landed or crawled."""
+    landed = latest_recent(spark, source_dir).select("user_id", "app_id", "fetched_at", F.lit("landed").alias("source"))
+    valid = ingest.first_valid_responses(spark, source_dir, "recent")
+    crawl_fetch = chosen_user_replies(valid, "recent").select("user_id", F.col("fetched_at").alias("crawl_at"))
+    crawled = recent_rows(valid).select("user_id", "app_id", F.lit("crawl").alias("source"))
+    return newest_fetches(landed, crawled, crawl_fetch).select("user_id", "app_id").distinct()
+
+
 def upsert_libraries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge crawled owned-games replies into the landed libraries: per user the newer fetch wins,
     ties keep the landed one; a private reply still counts as a fetch with no rows."""
@@ -388,16 +440,7 @@ def upsert_libraries(spark: SparkSession, source_dir: str) -> DataFrame:
     crawled = crawled.groupBy("user_id", "app_id").agg(
         F.min_by(F.struct("playtime", "position", "fetched_at"), F.col("position")).alias("r")
     ).select("user_id", "app_id", "r.playtime", "r.position", "r.fetched_at", F.lit("crawl").alias("source"))
-    landed_fetch = landed.groupBy("user_id").agg(F.max("fetched_at").alias("landed_at"))
-    fetches = crawl_fetch.join(landed_fetch, "user_id", "full_outer")
-    winner = fetches.select(
-        "user_id",
-        F.when(F.col("landed_at").isNull() | (F.col("crawl_at") > F.col("landed_at")), "crawl")
-        .otherwise("landed")
-        .alias("source"),
-    )
-    merged = landed.unionByName(crawled)
-    return merged.join(winner, ["user_id", "source"], "left_semi").select(
+    return newest_fetches(landed, crawled, crawl_fetch).select(
         "user_id", "app_id", "playtime", "position", "fetched_at", "source"
     )
 
