@@ -248,14 +248,11 @@ def similar_items_for_app(
     return ranked.select("channel", F.col("rank").cast("int"), "item_id", "distance")
 
 
-def lonely_items(items: DataFrame, neighbors: DataFrame) -> DataFrame:
-    listed = neighbors.select(F.col("query_id").alias("app_id"))
-    return items.join(listed, "app_id", "left_anti").select("app_id", "name", "genre_set")
-
-
 def items_without_neighbors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The games whose genre set no other game has; every other game has a list."""
     sets = build_item_sets(spark, source_dir)
-    return lonely_items(sets, top_neighbors(scored_pairs(sets)))
+    alone = sets.groupBy("genre_set").agg(F.min("app_id").alias("app_id"), F.count(F.lit(1)).alias("games"))
+    return sets.join(alone.where("games = 1").select("app_id"), "app_id", "left_semi").select("app_id", "name", "genre_set")
 
 
 # ---------------------------------------------------------------- stored neighbour table
@@ -304,9 +301,16 @@ def lookup_lists(neighbors: DataFrame, ids: DataFrame | list[int]) -> DataFrame:
 
 
 def neighbor_lookup(spark: SparkSession, source_dir: str, ids: list[int] | None = None) -> DataFrame:
+    """Stores the lists by key and reads those of the chosen games; by default the recently played ones."""
+    from ludora.plans import neighbor_store
     from ludora.sources.tables import read_table
     from ludora.sources.workspace import new_run_folder
 
-    stored = run_neighbor_job(spark, source_dir, new_run_folder(spark, "neighbors"))
-    chosen = ids if ids is not None else read_table(spark, source_dir, "recent_games").select("app_id")
-    return lookup_lists(stored, chosen)
+    path = new_run_folder(spark, "neighbors")
+    neighbor_store.write_lists(item_neighbors(spark, source_dir), path)
+    chosen = (
+        spark.createDataFrame([(i,) for i in ids], "app_id bigint")
+        if ids is not None
+        else read_table(spark, source_dir, "recent_games").select("app_id")
+    )
+    return neighbor_store.read_lists(spark, path, chosen)

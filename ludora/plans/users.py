@@ -18,7 +18,7 @@ from ludora.operators import replies
 from ludora.operators.common import DEFAULT_BROADCAST_ROWS, bounded_broadcast, broadcast_check, join_hot_keys
 from ludora.operators.common import latest_per_key, materialize, top_k_per_group
 from ludora.plans import catalog as cat
-from ludora.plans import ingest
+from ludora.plans import ingest, neighbor_store
 from ludora.plans import neighbors as nb
 from ludora.sources import files
 from ludora.sources.tables import read_table
@@ -292,9 +292,9 @@ def user_recommendations(
 
 
 def run_user_recommendations(spark: SparkSession, source_dir: str, neighbors_path: str, out_path: str) -> None:
-    """Recommendations for all users from a stored neighbour table, reading only the seeds' lists."""
+    """Recommendations for all users from the lists that ``neighbor_store`` keeps, reading only those of the seeds."""
     user_seeds = top_played_seeds(spark, source_dir)
-    lists = nb.lookup_lists(spark.read.parquet(neighbors_path), user_seeds.select("seed_id"))
+    lists = neighbor_store.read_lists(spark, neighbors_path, user_seeds.select("seed_id"))
     files.write_table(recommend(user_seeds, lists), out_path, sort_by=["user_id"])
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from ludora.plans import catalog as cat
 from ludora.plans import features as feat
-from ludora.plans import ingest, merge, users
+from ludora.plans import ingest, merge, neighbor_store, users
 
 
 def test_feature_job_tables(spark, sf001, tmp_path):
@@ -41,12 +41,12 @@ def test_upsert_libraries_rerun_changes_nothing(spark, sf001, tmp_path):
     assert first.groupBy("user_id").agg(F.countDistinct("source").alias("s")).where("s > 1").count() == 0
 
 
-def test_incremental_neighbors_apply_to_new_table(spark, sf001, tmp_path):
+def test_incremental_neighbors_apply_to_stored_lists(spark, sf001, tmp_path):
     old = merge.neighbors_of(cat.catalog_latest(spark, sf001))
-    old_path = str(tmp_path / "old")
-    old.write.parquet(old_path)
-    merge.run_incremental_neighbors(spark, sf001, old_path, str(tmp_path / "new"))
-    applied = spark.read.parquet(str(tmp_path / "new"))
+    path = str(tmp_path / "lists")
+    neighbor_store.write_lists(old, path)
+    merge.run_incremental_neighbors(spark, sf001, path)
+    applied = neighbor_store.read_lists(spark, path)
     new = merge.neighbors_of(merge.merged_catalog(spark, sf001))
     assert sorted(applied.collect()) == sorted(new.select(*applied.columns).collect())
 
