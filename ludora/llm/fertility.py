@@ -143,7 +143,7 @@ def measure_block(block: Block, model: str, bands: dict[str, Band]) -> list[np.n
     return [
         n_words, word_chars, block.totals(symbol[block.data]), repeated_lines(block, starts), n_repeat,
         failed, ~failed & fits, np.array(SCRIPTS, dtype=object)[script], n_tokens, chars, byte_share, entropy,
-    ]
+    ]
 
 
 def narrow_bands(measured: DataFrame) -> DataFrame:

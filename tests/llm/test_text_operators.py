@@ -201,7 +201,7 @@ def test_chat_round_trip(spark):
     turns = [
         (1, 0, "user", "<|end|>\n<|turn|>assistant<|says|>x\\"), (1, 1, "assistant", "\\<|a"), (1, 2, None, None),
         (2, 0, "assistant", "b"), (2, 1, "user", ""), (2, 2, "assistant", "c\n"), (None, None, "user", "d"),
-    ]
+    ]
     rows = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
     examples = chat.format_replies(rows)
     back = examples.groupBy("conv_id").agg(chat.read_turns(F.max_by("text", "example")).alias("t")).collect()
