@@ -60,6 +60,23 @@ def top_k_per_group(
     return ranked if k is None else ranked.where(F.col(rank_col) <= F.lit(k))
 
 
+def number_rows(df: DataFrame, group: str, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Number all rows 1.. within each group by ``order``, however many rows a group has.
+
+    Rows are stored in ranges of their order. A row's number is its place in its
+    range plus the rows of its group in earlier ranges, so no task sorts a group.
+    """
+    ranged = df.repartitionByRange(F.col(group), *order).withColumn("_range", F.spark_partition_id())
+    stored = materialize(ranged)
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = stored.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        group, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    place = F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order))
+    placed = stored.withColumn(rank_col, place).join(F.broadcast(before), [group, "_range"])
+    return placed.withColumn(rank_col, (F.col("_before") + F.col(rank_col)).cast("int")).drop("_range", "_before")
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Cut lineage by writing ``df`` as a Parquet table in the session's shared checkpoint folder.
 
