@@ -1,7 +1,9 @@
 """Packs documents into training sequences of one length, neighbours in content side by side.
 
-Documents are dealt to shards. Each shard keeps an inverted index of its
-documents' tokens; the first unused document seeds a sequence, BM25 ranks the
+Documents over a window fill sequences of their own. What is left of them and
+all others are put in an order in which texts with many common tokens tend to be
+close, and cut into shards. Each shard keeps an inverted index of its documents'
+tokens; the first unused document seeds a sequence, BM25 ranks the
 unused rest against it, and the best matches fill the window. The last one is
 cut where the window ends and its rest is used later, so only a shard's last
 sequence can be short.
@@ -12,14 +14,17 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludora.llm.pieces import json_pieces, tokenizer_folder
-from ludora.llm.words import blocks, from_planes, to_planes
+from ludora.llm.words import blocks, from_planes, mix, to_planes
+from ludora.operators.common import materialize
 
 WINDOW = 2048
 END_ID = 1
@@ -89,6 +94,15 @@ def fill_windows(documents: list[np.ndarray], window: int) -> Iterator[list[tupl
         yield sequence
 
 
+def content_keys(ids: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """The least hash of the tokens of each document, which starts at ``begin`` in ``ids``.
+
+    Two documents have the same one with a probability equal to the share of
+    their different tokens that both hold.
+    """
+    return np.minimum.reduceat(mix(ids.astype(np.uint64) + np.uint64(0x51ED270B)), begin).view(np.int64)
+
+
 def pack_documents(
     docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID, keep_ids: bool = False
 ) -> DataFrame:
@@ -103,7 +117,7 @@ def pack_documents(
     end token. Repeated rows and null ids are packed as rows of their own; other
     columns are ignored.
     """
-    shards = 1 + docs.count() // SHARD_DOCUMENTS
+    names = [field.split()[0] for field in SCHEMA.split(", ")]
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = json_pieces(tokenizer)
@@ -112,41 +126,75 @@ def pack_documents(
                 starts, ends, rows = block.spans()
                 sizes, ids = pieces.ids(block, starts, ends)
                 totals = np.bincount(rows, weights=sizes, minlength=len(block)).astype(np.int64)
-                cuts = np.cumsum(totals)
-                packed = [to_planes(np.append(ids[b - n : b], np.uint32(end_id))) for n, b in zip(totals, cuts, strict=True)]
-                part = batch.slice(block.first, len(block))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(2), pa.array(packed, pa.binary())], ["doc_id", "shard", "ids"]
-                )
-
-    def pack(table: pa.Table) -> pa.Table:
-        ids = [from_planes(x, np.uint32) for x in table["ids"].to_pylist()]
-        whole = [len(x) // window * window for x in ids]
-        shard = table["shard"][0].as_py() << 32
-        sequences = [[(d, a, a + window)] for d, n in enumerate(whole) for a in range(0, n, window)]
-        rest = [d for d, n in enumerate(whole) if n < len(ids[d])]
-        if rest:
-            for sequence in fill_windows([ids[d][whole[d] :] for d in rest], window):
-                sequences.append([(rest[d], whole[rest[d]] + a, whole[rest[d]] + b) for d, a, b in sequence])
-        out: list[tuple] = []
-        documents, tokens = [], []
-        for number, sequence in enumerate(sequences):
-            offset = 0
-            for d, a, b in sequence:
-                piece = ids[d][a:b].astype("<u4")
-                documents.append(d)
-                out.append((a, b - a, zlib.crc32(piece.tobytes()), len(ids[d]), shard + number, offset))
-                tokens.append(piece if keep_ids else None)
-                offset += b - a
-        columns = [table["doc_id"].take(pa.array(documents)), *map(pa.array, zip(*out, strict=True))]
-        names = [field.split()[0] for field in SCHEMA.split(", ")]
-        if keep_ids:
-            columns, names = [*columns, pa.array(tokens, pa.list_(pa.int32()))], [*names, "ids"]
-        return pa.table(columns, names)
-
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard")
-    tokens = docs.select("doc_id", "text", shard).mapInArrow(tokenize, "doc_id bigint, shard bigint, ids binary")
-    return tokens.groupBy("shard").applyInArrow(pack, SCHEMA + ", ids array<int>" * keep_ids)
+                ids = np.insert(ids, np.cumsum(totals), np.uint32(end_id))
+                totals += 1
+                begin = np.cumsum(totals) - totals
+                # Whole windows of a document come first, each a row of its own, then what is left of it.
+                parts = -(-totals // window)
+                row = np.repeat(np.arange(len(block)), parts)
+                start = (np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)) * window
+                length = np.minimum(totals[row] - start, window)
+                tokens = [ids[a : a + n] for a, n in zip(begin[row] + start, length, strict=True)]
+                full = length == window
+                columns = [
+                    batch.column(0).take(pa.array(row + block.first)),
+                    pa.array(start),
+                    pa.array(length),
+                    pa.array([zlib.crc32(t.astype("<u4").tobytes()) for t in tokens], pa.int64()),
+                    pa.array(totals[row]),
+                    pa.array(content_keys(ids, begin)[row], mask=full),
+                    pa.array([to_planes(t) if keep_ids or not f else None for t, f in zip(tokens, full, strict=True)], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, [*names[:5], "content", "packed"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        waiting: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            # A range of documents is one shard, unless it is much larger than planned.
+            if waiting and (batch is None or sum(map(len, waiting)) + len(batch) > 2 * SHARD_DOCUMENTS):
+                table = pa.Table.from_batches(waiting)
+                ids = [from_planes(x, np.uint32) for x in table["packed"].to_pylist()]
+                before = table["start"].to_numpy()
+                documents, out = [], []
+                for sequence in fill_windows(ids, window):
+                    offset = 0
+                    for d, a, b in sequence:
+                        documents.append(d)
+                        piece = ids[d][a:b].astype("<u4")
+                        kept = to_planes(piece) if keep_ids else None
+                        out.append((before[d] + a, b - a, zlib.crc32(piece.tobytes()), number, offset, kept))
+                        offset += b - a
+                    number += 1
+                start, length, crc, sequence_id, offset, packed = map(pa.array, zip(*out, strict=True))
+                rows = table.take(pa.array(documents))
+                columns = [rows["doc_id"], start, length, crc, rows["doc_tokens"], sequence_id, offset, packed.cast(pa.binary())]
+                yield from pa.table(columns, [*names, "packed"]).to_batches()
+                waiting = []
+            if batch is not None:
+                waiting.append(batch)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [from_planes(x, np.uint32).astype(np.int32) for x in batch["packed"].to_pylist()]
+            columns = [*batch.columns[:-1], pa.array(ids, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, [*names, "ids"])
+
+    schema = ", ".join(SCHEMA.split(", ")[:5]) + ", content bigint, packed binary"
+    tokens = docs.select("doc_id", "text").mapInArrow(tokenize, schema)
+    stored = materialize(tokens.withColumn("piece", F.monotonically_increasing_id()))
+    # Even sequence numbers are windows that one document fills, odd ones are packed.
+    whole = stored.where("content is null").select(
+        *names[:5], (F.col("piece") * 2).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"), "packed"
+    )
+    rest = stored.where("content is not null")
+    shards = 1 + rest.count() // SHARD_DOCUMENTS
+    # Neighbours in content are neighbours in this order; the second key splits large groups of copies.
+    order = ["content", F.xxhash64("doc_id", "ids_crc32"), "piece"]
+    ranges = rest.repartitionByRange(shards, *order).sortWithinPartitions(*order)
+    packed = ranges.select("doc_id", "start", "doc_tokens", "packed").mapInArrow(pack, SCHEMA + ", packed binary")
+    pieces = whole.union(packed.withColumn("sequence_id", F.col("sequence_id") * 2 + 1))
+    return pieces.mapInArrow(unpack, SCHEMA + ", ids array<int>") if keep_ids else pieces.drop("packed")
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -179,6 +179,18 @@ def test_packing_holds_every_token_once(docs, nothing):
     assert packing.pack_documents(nothing, tokenizer("word_bpe_49k.json")).count() == 0
 
 
+def test_related_documents_are_often_neighbours_in_content_order():
+    rng = np.random.default_rng(3)
+    alike = 0
+    for _ in range(300):
+        one = rng.choice(40_000, 200, replace=False).astype(np.uint32)
+        other = np.concatenate((one[:180], rng.choice(40_000, 20).astype(np.uint32)))  # 180 of about 220 are in both
+        a, b, copy = packing.content_keys(np.concatenate((one, other, one[::-1])), np.array([0, 200, 400]))
+        assert a == copy
+        alike += a == b
+    assert 210 < alike < 280
+
+
 def test_packing_ranks_by_all_tokens_of_the_seed():
     rng = np.random.default_rng(2)
     documents = [np.minimum(rng.zipf(1.3, rng.integers(1, 400)), 3000).astype(np.uint32) for _ in range(80)]
