@@ -93,10 +93,15 @@ class ToxicityModel:
     def measure(self, text: str | None) -> tuple[float, float]:
         """Sum of matched weights, as it is and by length."""
         plain = folded(text or "")
-        hits, excused = [], []
-        for end, (size, weight) in self.automaton.iter(plain):
-            (excused if weight is None else hits).append((end - size + 1, end, weight))
-        total = sum(w for a, b, w in hits if not any(x <= a and b <= y for x, y, _ in excused))
+        # Backwards, a match is excused if one of the phrases that end after it starts before it.
+        kept, earliest = [], len(plain)
+        for end, (size, weight) in reversed(list(self.automaton.iter(plain))):
+            start = end - size + 1
+            if weight is None:
+                earliest = min(earliest, start)
+            elif start < earliest:
+                kept.append(weight)
+        total = sum(reversed(kept))
         return np.log1p(total), np.log1p(100 * total / (plain.count(" ") + 20))
 
     def score(self, texts: list[str | None]) -> np.ndarray:

@@ -286,6 +286,19 @@ def test_every_language_is_learned(spark):
     assert {r.doc_id: r.lang_pred for r in found} == {i: f"l{i:02}" for i in range(60)}
 
 
+def test_toxicity_of_many_excused_matches_equals_a_plain_search():
+    phrases = ("trash can", "the trash can is", "can is")
+    model = toxicity.ToxicityModel({"tra": 1.5, "can": 0.25, "is": 2.0}, phrases)
+    rng = np.random.default_rng(4)
+    for size in (0, 1, 5, 40, 300):
+        text = toxicity.folded(" ".join(rng.choice(["the", "trash", "can", "is", "canopy"], size)))
+        excused = [(i, i + len(p) + 2) for p in phrases for i in range(len(text)) if text.startswith(f" {p} ", i)]
+        found = [(i, i + len(s) + 1, w) for s, w in model.weights.items() for i in range(len(text)) if text.startswith(f" {s}", i)]
+        total = sum(w for a, b, w in found if not any(x <= a and b <= y for x, y in excused))
+        assert np.isclose(model.measure(text)[0], np.log1p(total))
+    assert model.measure("trash can " * 200_000) == (0.0, 0.0)
+
+
 def test_toxicity_folds_disguises_and_excuses_phrases():
     model = toxicity.fit_toxicity([])
     bad, fine = model.score(["you are an 1d10t and a mоrоn", "put it in the trash can"])
