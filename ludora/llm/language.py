@@ -10,7 +10,6 @@ single matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,13 +28,14 @@ LANDMARKS_PER_LANGUAGE = 4
 PER_LANGUAGE = 600
 RIDGE = 1e-2
 SHARPNESS = 6.0
+# Texts whose n-grams are held at a time; each takes 32 kB.
+BLOCK_TEXTS = 512
 UNKNOWN = "und"
 
 # Letters in lower case; digits, punctuation and white space all count as one kind of gap.
 _CODES = np.full(256, 32, dtype=np.uint32)
 _CODES[97:123] = _CODES[65:91] = np.arange(97, 123)
 _CODES[128:] = np.arange(128, 256)
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def presence(block: Block) -> np.ndarray:
@@ -62,13 +62,13 @@ class LanguageModel:
     def classify(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and score from 0 to 1 of each text; a text without letters is of unknown language."""
         names, scores = [], [np.empty(0)]
-        for block in blocks(texts):
+        for block in blocks(texts, most=BLOCK_TEXTS):
             margins = presence(block) @ self.weights
             odds = np.exp(SHARPNESS * (margins - margins.max(axis=1, keepdims=True)))
             best = margins.argmax(axis=1)
             score = odds[np.arange(len(best)), best] / odds.sum(axis=1)
             raw = block.texts(block.offsets[:-1], block.offsets[1:])
-            lettered = np.array([bool(_LETTER.search(t)) for t in raw])
+            lettered = np.array([any(map(str.isalpha, t)) for t in raw])
             names += [self.languages[b] if known else UNKNOWN for b, known in zip(best, lettered, strict=True)]
             scores.append(np.where(lettered, score, 0.0))
         return names, np.concatenate(scores)
@@ -83,7 +83,8 @@ def fit_languages(sample: list[tuple[str, str]]) -> LanguageModel:
     label = np.searchsorted(languages, [language for _, language in sample])
 
     def present(rows: np.ndarray) -> Iterator[np.ndarray]:
-        return (presence(b).astype(np.float64) for b in blocks(pa.array([sample[i][0] for i in rows])))
+        texts = pa.array([sample[i][0] for i in rows])
+        return (presence(b).astype(np.float64) for b in blocks(texts, most=BLOCK_TEXTS))
 
     most = max(LANDMARKS, LANDMARKS_PER_LANGUAGE * len(languages))
     landmarks = np.concatenate([*present(np.random.default_rng(7).permutation(len(sample))[:most])])
@@ -110,7 +111,9 @@ def fit_languages(sample: list[tuple[str, str]]) -> LanguageModel:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score) for every row of ``docs`` (doc_id, text), whole texts, all rows kept.
 
-    Null texts, empty ones and those without any letter are ``und`` with score 0.
+    Null texts, empty ones and those without any letter are ``und`` with score 0;
+    fractions, circled numbers and the like are no letters. Repeated rows stay and
+    score alike, other columns are ignored, and an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PER_CLASS = 1500
-MAX_BYTES = 20_000
+SAMPLE_BYTES = 24 << 20
 
 
 def fold(doc_id: Column, folds: int) -> Column:
@@ -15,13 +15,15 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> list[tuple[str, object]]:
+def sample_labelled(
+    docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, sample_bytes: int = SAMPLE_BYTES
+) -> list[tuple[str, object]]:
     """(text, label) of about ``per_class`` documents of each label, at most half as many again.
 
     ``labels`` has doc_id and label. Rows are chosen by a hash of their id, so
-    every part of the table is drawn from alike. Every label is used. Only texts
-    of up to ``MAX_BYTES`` bytes are, which bounds what reaches the driver for
-    each label.
+    every part of the table is drawn from alike. Every label is used, and texts
+    of any length are. Each label has an equal share of ``sample_bytes``; once its
+    texts fill that, no more are drawn, so at most one text goes beyond it.
     """
     known = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
     counts = known.groupBy("label").count().collect()
@@ -32,7 +34,10 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLA
     shares = [c for r in counts for c in (F.lit(r["label"]).cast(kind), F.lit(1.1 * per_class / r["count"]))]
     most = len(counts) * per_class * 3 // 2
     ids = known.where(draw < F.create_map(*shares)[F.col("label")]).limit(most)
-    texts = docs.where(F.octet_length("text") <= MAX_BYTES).select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+    texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+    earlier = Window.partitionBy("label").orderBy(draw, "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    filled = F.coalesce(F.sum(F.octet_length("text")).over(earlier), F.lit(0))
+    texts = texts.withColumn("filled", filled).where(F.col("filled") < sample_bytes // len(counts))
     return [(r["text"], r["label"]) for r in texts.select("text", "label").limit(most).collect()]
 
 

@@ -112,8 +112,8 @@ class Block:
         return sums[self.offsets[1:]] - sums[self.offsets[:-1]]
 
 
-def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Consecutive blocks of whole texts of about ``limit`` bytes; a null text is empty."""
+def blocks(texts: pa.Array, limit: int = BLOCK_BYTES, most: int | None = None) -> Iterator[Block]:
+    """Consecutive blocks of whole texts, of about ``limit`` bytes and at most ``most`` texts; a null text is empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -126,7 +126,7 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
     first = 0
     while first < n:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1)
-        last = min(last, n)
+        last = min(last, n if most is None else first + most, n)
         yield Block(first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
 

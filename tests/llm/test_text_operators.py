@@ -7,11 +7,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ludora.llm import chat, decontaminate, fertility, language, line_quality, packing
-from ludora.llm import repeated_passages, samples, similar_texts, token_counts, toxicity
+from ludora.llm import repeated_passages, samples, similar_texts, token_counts, toxicity, words
 
 SCHEMA = "doc_id bigint, text string, n_words string"
 SPACE = r"[^\x20\x09-\x0D]+"
@@ -286,6 +287,31 @@ def test_every_language_is_learned(spark):
     assert {r.doc_id: r.lang_pred for r in found} == {i: f"l{i:02}" for i in range(60)}
 
 
+def test_long_texts_are_learned_from_within_the_bound(spark):
+    # Made-up rows: one label has long texts only.
+    rows = [(i, f"{i} " + "long text " * 20_000, "long") for i in range(9)] + [(i, f"short {i}", "short") for i in range(9, 40)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, label string")
+    known = table.select("doc_id", "label")
+    assert sorted(samples.sample_labelled(table, known)) == sorted(r[1:] for r in rows)
+    sizes = [len(text) for text, label in samples.sample_labelled(table, known, sample_bytes=1_000_000) if label == "long"]
+    assert sum(sizes) - max(sizes) < 500_000 <= sum(sizes)
+
+
+def test_language_of_odd_rows(spark):
+    # Made-up rows: 10,000 short texts, a text of 5 MB, numbers that aren't letters, repeated ids and further columns.
+    sample = [("the boat and the sea were quiet", "en"), ("das boot und die see waren still", "de")] * 8
+    model = language.fit_languages(sample)
+    rows = [(i, "the sea was quiet") for i in range(10_000)] + [(10_000, "die see und das boot " * 250_000)]
+    rows += [(10_001, "½ ² ① Ⅷ 12 _"), (10_002, None), (10_003, ""), (1, "the sea was quiet")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").withColumns({"lang_pred": F.lit("x"), "score": F.lit("y")})
+    found = language.identify_languages(table, model)
+    counts = {r.lang_pred: r["count"] for r in found.groupBy("lang_pred").count().collect()}
+    assert counts == {"en": 10_001, "de": 1, language.UNKNOWN: 3}
+    assert found.where("doc_id = 1").distinct().count() == 1
+    assert language.identify_languages(table.limit(0), model).count() == 0
+    assert max(len(b) for b in words.blocks(pa.array([""] * 2_000), most=language.BLOCK_TEXTS)) == language.BLOCK_TEXTS
+
+
 def test_toxicity_of_many_excused_matches_equals_a_plain_search():
     phrases = ("trash can", "the trash can is", "can is")
     model = toxicity.ToxicityModel({"tra": 1.5, "can": 0.25, "is": 2.0}, phrases)
