@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludora.llm.samples import fit_logistic, fold, logistic, sample_labelled
-from ludora.llm.words import NEWLINE, Block, blocks, mix
+from ludora.llm.words import NEWLINE, Block, blocks, bound_arrow_batches, mix
 
 GOOD_SCORE = 0.7
 SHORT_CHARS = 300
@@ -164,6 +164,7 @@ def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
     Null and empty texts count as bad throughout. An input column named score is
     replaced; all others are carried along, and all rows are kept.
     """
+    bound_arrow_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.drop("score")
     at = rows.columns.index("text")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ludora.llm.words import Block, arrow_batches_of, blocks, gram_hashes, mix, per_row
+from ludora.llm.words import Block, blocks, bound_arrow_batches, gram_hashes, mix, per_row
 from ludora.operators.common import bounded_broadcast, materialize, without_leftovers
 
 SHINGLE_WORDS = 5
@@ -36,8 +36,6 @@ LEAF = 16
 SLICE = 2048
 MOST_COUNT = 65535
 _KEPT_BYTES = 6
-# Rows carry whole shingle sets, and several tasks of an executor exchange them with Python at once.
-ARROW_BATCH = "8m"
 
 _MULTIPLIERS = np.random.default_rng(97).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
@@ -240,8 +238,8 @@ def group_similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int
     have none and stay alone. Repeated rows are copies of each other; rows
     without id take part and get their group's id. Other columns are ignored.
     """
-    with arrow_batches_of(docs.sparkSession, ARROW_BATCH):
-        return _groups(docs, size, percent)
+    bound_arrow_batches(docs.sparkSession)
+    return _groups(docs, size, percent)
 
 
 @without_leftovers

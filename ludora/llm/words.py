@@ -9,7 +9,6 @@ costs one subtraction, and equal spans have equal hashes wherever they lie.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
 
@@ -18,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1 << 20
+ARROW_BATCH = "4m"
 _SEGMENT = 1 << 17
 WHITE_SPACE = bytes([9, 10, 11, 12, 13, 32])
 NEWLINE = b"\n"
@@ -131,16 +131,12 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES, most: int | None = None) -
         first = last
 
 
-@contextmanager
-def arrow_batches_of(spark: SparkSession, size: str) -> Iterator[None]:
-    """Jobs that run meanwhile exchange batches of at most this size with Python, which bounds buffers on both sides."""
-    key = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(key)
-    spark.conf.set(key, size)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """From now on, the session's jobs exchange batches of at most ``ARROW_BATCH`` with Python, which bounds memory on both sides.
+
+    Python workers are used again by later jobs and keep what a large batch once took.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH)
 
 
 def gram_hashes(hashes: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
