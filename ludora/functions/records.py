@@ -118,24 +118,33 @@ def _exact_text_udf():
 
     record = described(RECORD_JSON_SCHEMA)
 
-    def exact(texts):
+    def exact(texts, paths):
         import json
 
         scan = json.JSONDecoder().raw_decode
-        return pd.Series([None if t is None else json.dumps(fitted(t.strip(" \t\n\r"), record, scan)) for t in texts])
+        found = []
+        for text, path in zip(texts, paths):
+            text = text and text.strip(" \t\n\r")
+            for step in [] if path is None else path:
+                text = dict(members(text, scan)).get(step) if text else None
+            found.append(json.dumps(fitted(text, record, scan)) if text else None)
+        return pd.Series(found)
 
-    exact.__annotations__ = {"texts": pd.Series, "return": pd.Series}
+    exact.__annotations__ = {"texts": pd.Series, "paths": pd.Series, "return": pd.Series}
     return F.pandas_udf(exact, "string")
 
 
-def exact_columns(text: Column) -> list[Column]:
+def exact_columns(text: Column, path: Column | None = None) -> list[Column]:
     """The catalog record columns of valid record text, every field as written.
 
+    With ``path``, an array of member names, the record is the value there inside ``text``.
+
     Where text is declared, a JSON string gives its text and any other value its
     own JSON text, spacing included, inside arrays and structs as well. Values
     of another type than declared are null.
     """
-    record = F.from_json(_exact_text_udf()(text), RECORD_JSON_SCHEMA)
+    steps = path if path is not None else F.lit(None).cast("array<string>")
+    record = F.from_json(_exact_text_udf()(text, steps), RECORD_JSON_SCHEMA)
     return [record[field.name].alias(field.name) for field in CATALOG_RECORD_FIELDS]
 
 

@@ -51,12 +51,12 @@ def crawl_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- details and reviews
 
 
-def detail_records(valid: DataFrame, keep_body: bool = False) -> DataFrame:
-    """(app_id, request_id, attempt, record, fetched_at): one record per app, lowest request id first.
+def detail_replies(valid: DataFrame, keep_body: bool = False) -> DataFrame:
+    """(app_id, request_id, attempt, record, fetched_at) of every usable details reply.
     ``keep_body`` also keeps the reply body and the path of the record inside it."""
     details = valid.where(F.col("endpoint") == "details").withColumn("app_id", js.integer_text(F.col("target")))
     entry = F.try_element_at(js.as_object(js.parse(F.col("body"))), F.col("target"))
-    records = details.where(F.col("app_id").isNotNull()).select(
+    return details.where(F.col("app_id").isNotNull()).select(
         "app_id",
         "request_id",
         "attempt",
@@ -64,7 +64,11 @@ def detail_records(valid: DataFrame, keep_body: bool = False) -> DataFrame:
         "fetched_at",
         *([F.col("body"), F.array(F.col("target"), F.lit("data")).alias("data_path")] if keep_body else []),
     )
-    return first_per_key(records, ["app_id"], ["request_id", "attempt"])
+
+
+def detail_records(valid: DataFrame, keep_body: bool = False) -> DataFrame:
+    """``detail_replies`` with one record per app, that of the lowest request id."""
+    return first_per_key(detail_replies(valid, keep_body), ["app_id"], ["request_id", "attempt"])
 
 
 def ingest_details(spark: SparkSession, source_dir: str) -> DataFrame:
