@@ -46,6 +46,19 @@ def test_landing_survives_restart(spark, sf001, tmp_path):
     assert bad.count() == landed.where(~F.col("ok")).count()
 
 
+def test_topic_stored_as_folder_of_files(spark, sf0001, tmp_path):
+    table = pq.read_table(f"{sf0001}/catalog_messages.parquet")
+    folder = tmp_path / "catalog_messages.parquet"
+    folder.mkdir()
+    pq.write_table(table.slice(0, 5), folder / "part-0.parquet")
+    pq.write_table(table.slice(5), folder / "part-1.parquet")
+    pq.write_table(pq.read_table(f"{sf0001}/game_catalog.parquet"), tmp_path / "game_catalog.parquet")
+    for job in (msg.describe_messages,):
+        whole, split = job(spark, sf0001), job(spark, str(tmp_path))
+        assert split.count() > 0
+        assert sorted(map(str, split.collect())) == sorted(map(str, whole.collect()))
+
+
 def test_decode_flags_undecodable_values(spark):
     # Made-up message values: valid record, truncated JSON, non-JSON, array, missing appid.
     rows = [
