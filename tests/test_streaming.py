@@ -53,7 +53,7 @@ def test_topic_stored_as_folder_of_files(spark, sf0001, tmp_path):
     pq.write_table(table.slice(0, 5), folder / "part-0.parquet")
     pq.write_table(table.slice(5), folder / "part-1.parquet")
     pq.write_table(pq.read_table(f"{sf0001}/game_catalog.parquet"), tmp_path / "game_catalog.parquet")
-    for job in (msg.describe_messages, msg.land_full_records):
+    for job in (msg.describe_messages, msg.land_catalog_stream, msg.land_full_records, merge.stream_catalog_upsert):
         whole, split = job(spark, sf0001), job(spark, str(tmp_path))
         assert split.count() > 0
         assert sorted(map(str, split.collect())) == sorted(map(str, whole.collect()))
