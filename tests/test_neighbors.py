@@ -64,6 +64,21 @@ def test_block_beyond_the_cap_matches_all_pairs(spark, monkeypatch):
     assert lists(nb.top_neighbors(nb.scored_pairs(block, cap=None))) == want
 
 
+def test_only_the_nearest_leave_a_large_genre_set(spark, monkeypatch):
+    rows = [(i, f"game {i}", None, ["Action"], [i % 7, 10 + i % 11], [i], [i % 5]) for i in range(600)]
+    block = spark.createDataFrame(rows, sets(spark).schema)
+    monkeypatch.setattr(nb, "BLOCK_PART", 200)
+    near = nb.scored_pairs(block, None, nb.DEFAULT_K)
+    assert near.count() == 3 * 600 * nb.DEFAULT_K
+    assert sorted(nb.top_neighbors(near).collect()) == sorted(nb.top_neighbors(nb.scored_pairs(block, None)).collect())
+
+
+def test_channel_without_terms_has_no_distance(spark):
+    rows = [(i, "n", None, ["Action"], [], [i], [1]) for i in range(2)]
+    found = nb.scored_pairs(spark.createDataFrame(rows, sets(spark).schema)).collect()
+    assert [(r.d_description, r.d_about, r.d_device) for r in found] == [(None, 1.0, 0.1)] * 2
+
+
 def test_stored_features_give_the_same_lists(spark, sf001, tmp_path):
     channels = (replace(feat.DEFAULT_CHANNELS[0], min_df=nb.SMALL_CATALOG_MIN_DF), *feat.DEFAULT_CHANNELS[1:])
     feat.run_feature_job(spark, sf001, str(tmp_path / "features"), channels)
