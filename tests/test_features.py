@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from ludora.operators.common import materialize
 from ludora.plans import features as feat
 
 
@@ -54,3 +55,14 @@ def test_vectors_hold_the_counts(spark):
     assert (first.genres, first.about) == (SparseVector(3, {0: 1.0, 2: 3.0}), SparseVector(1, {0: 2.0}))
     assert (second.genres, second.description) == (SparseVector(3, {}), SparseVector(0, {}))
     assert (first.name, second.header_image) == ("a", "h")
+
+
+def test_counts_that_compress_well_are_not_broadcast(spark, monkeypatch):
+    # Made-up counts: a few kilobytes on disk, though many rows.
+    terms = spark.range(50_000).selectExpr("id app_id", "'about' channel", "'word' term", "1 count")
+    vocabulary = spark.createDataFrame([("about", "word", 0, 50_000, 50_000)], "channel string, term string, term_index int, term_count long, doc_count long")
+    whole = feat.broadcast_check
+    monkeypatch.setattr(feat, "broadcast_check", lambda df: (whole(df)[0], False))
+    found = feat.lookup_terms(materialize(terms), vocabulary)
+    assert found.count() == 50_000
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
