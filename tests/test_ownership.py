@@ -104,3 +104,14 @@ def test_numbers_rows_of_large_groups(spark):
     for group in "ab":
         mine = sorted((r for r in got if r.g == group), key=lambda r: (-r.n, r.id))
         assert [r["rank"] for r in mine] == list(range(1, len(mine) + 1))
+
+
+def test_pairs_of_games_are_counted_where_they_are_formed(spark, libraries, monkeypatch):
+    monkeypatch.setattr(ownership, "TASK_PAIRS", 500)
+    counted = ownership.common_owners(_frame(spark, libraries))
+    found = {(r.query_id, r.item_id): (r.common, r.query_owners, r.item_owners) for r in counted.collect()}
+    owners = {g: {u for u, games in libraries.items() if g in games} for games in libraries.values() for g in games}
+    want = {(a, b): (len(x & y), len(x), len(y)) for a, x in owners.items() for b, y in owners.items() if a != b and x & y}
+    assert found == want and counted.count() == len(want)
+    last_step = counted._jdf.queryExecution().sparkPlan().toString()
+    assert last_step.index("Generate") < last_step.index("Exchange")
