@@ -129,3 +129,15 @@ def test_shuffle_join_path_matches_broadcast_path(spark, sf001, monkeypatch):
             else:
                 spark.conf.set(k, v)
     assert sorted(rows) == sorted(broadcast)
+
+
+def test_ranking_is_dealt_over_tasks_of_bounded_rows(spark, monkeypatch):
+    monkeypatch.setattr(nb, "RANKED_ROWS", 1)
+    games = sets(spark)
+    rows = nb.channel_rows(nb.capped_distances(games))
+    spread = nb.spread_rows(rows, games)
+    # Three games with three candidates each and one with itself, in three channels.
+    assert spread.rdd.getNumPartitions() == 3 * (3 * 3 + 1)
+    assert sorted(spread.collect()) == sorted(rows.collect())
+    # Each of the three games with neighbours is ranked in one task.
+    assert spread.select("query_id", F.spark_partition_id()).distinct().count() == 3
