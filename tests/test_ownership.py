@@ -115,3 +115,16 @@ def test_pairs_of_games_are_counted_where_they_are_formed(spark, libraries, monk
     assert found == want and counted.count() == len(want)
     last_step = counted._jdf.queryExecution().sparkPlan().toString()
     assert last_step.index("Generate") < last_step.index("Exchange")
+
+
+def test_learning_stores_no_more_rows_than_the_libraries_have(spark, libraries, monkeypatch):
+    stored = []
+
+    def counted(df, *name):
+        stored.append((table := materialize(df, *name)).count())
+        return table
+
+    library = _frame(spark, libraries)
+    monkeypatch.setattr(ownership, "materialize", counted)
+    ownership.learn_weight(library)
+    assert stored and max(stored) <= library.count()
